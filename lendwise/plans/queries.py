@@ -12,7 +12,7 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lendwise.operators import reports
+from lendwise.operators import analytics, reports
 from lendwise.sources.tables import Library, TableStore
 
 # The reporting day used by the standard runs of the date-dependent jobs.
@@ -117,3 +117,94 @@ def members_without_loans(spark: SparkSession, data_dir: str) -> DataFrame:
 def employees_without_loans(spark: SparkSession, data_dir: str) -> DataFrame:
     lib = _lib(spark, data_dir)
     return reports.employees_without_loans(lib.employees, lib.issued_status)
+
+
+# Analytics ------------------------------------------------------------------
+
+def daily_circulation(spark: SparkSession, data_dir: str) -> DataFrame:
+    lib = _lib(spark, data_dir)
+    return analytics.daily_circulation(lib.issued_status, lib.return_status, lib.employees)
+
+
+def monthly_income_by_branch(spark: SparkSession, data_dir: str) -> DataFrame:
+    lib = _lib(spark, data_dir)
+    return analytics.monthly_income_by_branch(lib.issued_status, lib.employees, lib.books)
+
+
+def member_activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    lib = _lib(spark, data_dir)
+    return analytics.member_activity_summary(lib.members, lib.issued_status, lib.return_status)
+
+
+def unpaid_fines_by_member(spark: SparkSession, data_dir: str) -> DataFrame:
+    lib = _lib(spark, data_dir)
+    return analytics.unpaid_fines_by_member(lib.fines, lib.issued_status)
+
+
+def fines_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.fines_by_month(_lib(spark, data_dir).fines)
+
+
+def publisher_income(spark: SparkSession, data_dir: str) -> DataFrame:
+    lib = _lib(spark, data_dir)
+    return analytics.publisher_income(lib.books, lib.issued_status)
+
+
+def author_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
+    lib = _lib(spark, data_dir)
+    return analytics.author_popularity(lib.books, lib.issued_status)
+
+
+def loan_duration_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    lib = _lib(spark, data_dir)
+    return analytics.loan_duration_by_category(lib.issued_status, lib.return_status, lib.books)
+
+
+def staff_cost_by_branch(spark: SparkSession, data_dir: str) -> DataFrame:
+    lib = _lib(spark, data_dir)
+    return analytics.staff_cost_by_branch(lib.employees, lib.branch)
+
+
+def repeat_borrowing(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.repeat_borrowing(_lib(spark, data_dir).issued_status)
+
+
+def top_books_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    lib = _lib(spark, data_dir)
+    return analytics.top_books_per_category(lib.books, lib.issued_status)
+
+
+def overdue_by_branch(spark: SparkSession, data_dir: str) -> DataFrame:
+    lib = _lib(spark, data_dir)
+    return analytics.overdue_by_branch(lib.issued_status, lib.return_status, lib.employees, as_of=AS_OF)
+
+
+def status_vs_open_loans(spark: SparkSession, data_dir: str) -> DataFrame:
+    lib = _lib(spark, data_dir)
+    return analytics.status_vs_open_loans(lib.books, lib.issued_status, lib.return_status)
+
+
+def duplicate_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.duplicate_returns(_lib(spark, data_dir).return_status)
+
+
+def return_isbn_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    lib = _lib(spark, data_dir)
+    return analytics.return_isbn_mismatch(lib.return_status, lib.issued_status)
+
+
+def member_loan_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.member_loan_sequence(_lib(spark, data_dir).issued_status)
+
+
+def request_demand_by_book(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.request_demand_by_book(_lib(spark, data_dir).checkout_requests)
+
+
+def members_by_registration_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.members_by_registration_month(_lib(spark, data_dir).members)
+
+
+def employee_rank_in_branch(spark: SparkSession, data_dir: str) -> DataFrame:
+    lib = _lib(spark, data_dir)
+    return analytics.employee_rank_in_branch(lib.employees, lib.issued_status)
