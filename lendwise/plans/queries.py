@@ -12,7 +12,8 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lendwise.operators import analytics, reports
+from lendwise.operators import analytics, checks, reports
+from lendwise.schema import CIRCULATION, SPECS
 from lendwise.sources.tables import Library, TableStore
 
 # The reporting day used by the standard runs of the date-dependent jobs.
@@ -208,3 +209,49 @@ def members_by_registration_month(spark: SparkSession, data_dir: str) -> DataFra
 def employee_rank_in_branch(spark: SparkSession, data_dir: str) -> DataFrame:
     lib = _lib(spark, data_dir)
     return analytics.employee_rank_in_branch(lib.employees, lib.issued_status)
+
+
+# Checks ---------------------------------------------------------------------
+
+def _circulation(lib: Library) -> dict[str, DataFrame]:
+    return {s.name: lib.table(s.name) for s in CIRCULATION}
+
+
+def check_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    return checks.check_primary_keys(_circulation(_lib(spark, data_dir)))
+
+
+def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    return checks.check_foreign_keys(_circulation(_lib(spark, data_dir)))
+
+
+def check_varchar_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
+    return checks.check_varchar_lengths(_circulation(_lib(spark, data_dir)))
+
+
+def check_required_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    return checks.check_required_columns(_circulation(_lib(spark, data_dir)))
+
+
+def check_book_status_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    return checks.check_book_status_values(_lib(spark, data_dir).books)
+
+
+def check_delete_blockers(spark: SparkSession, data_dir: str) -> DataFrame:
+    lib = _lib(spark, data_dir)
+    return checks.check_delete_blockers(lib.loan_cancellations, lib.issued_status, lib.return_status, lib.fines)
+
+
+def check_return_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    lib = _lib(spark, data_dir)
+    return checks.check_return_dates(lib.return_status, lib.issued_status)
+
+
+def check_loan_title_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    lib = _lib(spark, data_dir)
+    return checks.check_loan_title_mismatch(lib.issued_status, lib.books)
+
+
+def profile_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    lib = _lib(spark, data_dir)
+    return checks.profile_tables({n: lib.table(n) for n in SPECS})
