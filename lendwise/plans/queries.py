@@ -12,7 +12,7 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lendwise.operators import analytics, checks, reports
+from lendwise.operators import analytics, checks, estimates, reports
 from lendwise.schema import CIRCULATION, SPECS
 from lendwise.sources.tables import Library, TableStore
 
@@ -255,3 +255,24 @@ def check_loan_title_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
 def profile_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     lib = _lib(spark, data_dir)
     return checks.profile_tables({n: lib.table(n) for n in SPECS})
+
+
+# Estimates and samples ------------------------------------------------------
+
+def approx_distinct_borrowers_by_branch(spark: SparkSession, data_dir: str) -> DataFrame:
+    lib = _lib(spark, data_dir)
+    return estimates.approx_distinct_borrowers_by_branch(lib.issued_status, lib.employees)
+
+
+def approx_loan_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    lib = _lib(spark, data_dir)
+    return estimates.approx_loan_duration_quantiles(lib.issued_status, lib.return_status, lib.books)
+
+
+def approx_popular_books(spark: SparkSession, data_dir: str) -> DataFrame:
+    return estimates.popular_books(_lib(spark, data_dir).issued_status)
+
+
+def sample_loans_by_branch(spark: SparkSession, data_dir: str) -> DataFrame:
+    lib = _lib(spark, data_dir)
+    return estimates.sample_loans_by_branch(lib.issued_status, lib.employees)
