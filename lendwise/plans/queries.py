@@ -12,7 +12,7 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lendwise.operators import analytics, checks, estimates, reports
+from lendwise.operators import analytics, checks, estimates, models, reports
 from lendwise.schema import CIRCULATION, SPECS
 from lendwise.sources.tables import Library, TableStore
 
@@ -276,3 +276,20 @@ def approx_popular_books(spark: SparkSession, data_dir: str) -> DataFrame:
 def sample_loans_by_branch(spark: SparkSession, data_dir: str) -> DataFrame:
     lib = _lib(spark, data_dir)
     return estimates.sample_loans_by_branch(lib.issued_status, lib.employees)
+
+
+# Models ---------------------------------------------------------------------
+
+def overdue_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    lib = _lib(spark, data_dir)
+    return models.overdue_risk(lib.issued_status, lib.return_status, lib.members)
+
+
+def book_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    lib = _lib(spark, data_dir)
+    return models.book_recommendations(lib.issued_status, lib.books, lib.members)
+
+
+def loan_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    lib = _lib(spark, data_dir)
+    return models.loan_demand_forecast(lib.issued_status, lib.employees)
