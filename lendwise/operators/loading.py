@@ -16,6 +16,7 @@ from lendwise.schema import TableSpec
 class Screened:
     clean: DataFrame      # one row per loaded row
     rejected: DataFrame   # rejected distinct rows with a `reason` column
+    flagged: DataFrame    # every distinct row with its `reason` ("" when loaded)
 
 
 def screen_rows(df: DataFrame, spec: TableSpec) -> Screened:
@@ -43,4 +44,5 @@ def screen_rows(df: DataFrame, spec: TableSpec) -> Screened:
     return Screened(
         clean=flagged.where(F.col("reason") == "").select(*spec.columns),
         rejected=flagged.where(F.col("reason") != ""),
+        flagged=flagged,
     )

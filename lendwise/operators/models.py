@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from lendwise.functions.columns import as_date, with_loan_branch
 from lendwise.functions.sequence import number_in_order
+from lendwise.session import ensure_checkpoint_dir
 
 LATE_AFTER_DAYS = 30
 
@@ -107,6 +108,10 @@ def overdue_risk(
     prior = train_rows.agg(F.avg(F.col("label_late").cast("double"))).first()[0] or 0.0
     feats = risk_features(facts, members, labelled, prior)
     feats = feats.join(labelled.select("issued_id", "label_late"), "issued_id", "left")
+    # The features feed several fitting passes and the scoring; compute them
+    # once and cut the lineage so a lost executor does not redo the joins.
+    ensure_checkpoint_dir(feats.sparkSession)
+    feats = feats.select("issued_id", "d", "_has_return", "label_late", "season", "weekday", *FEATURES).checkpoint()
 
     encoder = OneHotEncoder(inputCols=["season", "weekday"], outputCols=["season_vec", "weekday_vec"])
     assembler = VectorAssembler(inputCols=FEATURES + ["season_vec", "weekday_vec"], outputCol="raw",

@@ -94,19 +94,36 @@ class TableStore:
     def _commit_log(self) -> str:
         return f"{self.root}/_commits"
 
-    def write(self, tables: Mapping[str, DataFrame], version: str, partition_by: Mapping[str, list[str]] | None = None) -> None:
-        """Write all `tables` as `version`, then commit them together."""
+    def write_unpublished(self, tables: Mapping[str, DataFrame], version: str,
+                          partition_by: Mapping[str, list[str]] | None = None, part: str | None = None) -> None:
+        """Write tables as `version` without committing them yet.
+
+        With `part`, each table goes to its own sub-folder `part=<part>` of
+        the version, so a version can be built up by several writes (a reader
+        of the version sees the union of its parts)."""
         partition_by = partition_by or {}
         for name, df in tables.items():
+            path = self.version_path(name, version)
+            if part is not None:
+                path = f"{path}/part={part}"
             writer = df.write.mode("overwrite")
             if partition_by.get(name):
                 writer = writer.partitionBy(*partition_by[name])
-            writer.parquet(self.version_path(name, version))
+            writer.parquet(path)
+
+    def commit(self, names, version: str) -> None:
+        """Make `version` the current version of every table in `names`, in one record."""
         now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
-        rows = [(now, version, name) for name in tables]
+        rows = [(now, version, name) for name in names]
         (self.spark.createDataFrame(rows, _COMMIT_SCHEMA)
          .coalesce(1).write.mode("append").parquet(self._commit_log()))
 
+    def write(self, tables: Mapping[str, DataFrame], version: str,
+              partition_by: Mapping[str, list[str]] | None = None) -> None:
+        """Write all `tables` as `version`, then commit them together."""
+        self.write_unpublished(tables, version, partition_by)
+        self.commit(list(tables), version)
+
     def current_version(self, name: str) -> str | None:
         try:
             log = self.spark.read.schema(_COMMIT_SCHEMA).parquet(self._commit_log())
