@@ -273,3 +273,39 @@ def employee_rank_in_branch(employees: DataFrame, issued: DataFrame) -> DataFram
              .select("branch_id", "emp_id", F.coalesce("_loans", F.lit(0)).cast("long").alias("loans")))
     w = Window.partitionBy("branch_id").orderBy(F.col("loans").desc())
     return loans.withColumn("rank", F.rank().over(w).cast("int"))
+
+
+def employee_branch_details(employees: DataFrame, branch: DataFrame) -> DataFrame:
+    """Each employee with their branch's address, contact number and manager.
+
+    Employees with a null or unknown branch are kept with null branch
+    details; a branch whose manager is unknown gives a null manager name."""
+    e = employees.select("emp_id", "emp_name", "position", F.col("branch_id").alias("_branch"))
+    b = branch.select("branch_id", "branch_address", "contact_no", "manager_id")
+    m = employees.select(F.col("emp_id").alias("_manager"), F.col("emp_name").alias("manager_name"))
+    return (e.join(b, e["_branch"] == b["branch_id"], "left")
+            .join(m, F.col("manager_id") == F.col("_manager"), "left")
+            .select("emp_id", "emp_name", "position", F.col("_branch").alias("branch_id"),
+                    "branch_address", "contact_no", "manager_id", "manager_name"))
+
+
+def fine_recovery_by_branch(fines: DataFrame, issued: DataFrame, employees: DataFrame) -> DataFrame:
+    """Fines assessed and paid per branch of the loan's issuing employee.
+
+    A fine counts once for each distinct branch among the loan rows with its
+    issued_id (null branch for unknown employees); fines of unknown loans are
+    left out.  paid_share is paid_amount / total_amount, null when the total
+    is zero."""
+    loan_branch = (with_loan_branch(issued.select("issued_id", "issued_emp_id"), employees)
+                   .select(F.col("issued_id").alias("_iid"), "branch_id").distinct())
+    f = fines.select("issued_id", "fine_amount", "is_paid")
+    joined = f.join(loan_branch, f["issued_id"] == loan_branch["_iid"], "inner")
+    zero = F.lit(0).cast(AMOUNT_SUM)
+    out = (joined.groupBy("branch_id")
+           .agg(F.count(F.lit(1)).alias("fines"),
+                F.coalesce(F.sum("fine_amount").cast(AMOUNT_SUM), zero).alias("total_amount"),
+                F.coalesce(F.sum(F.when(F.col("is_paid") == F.lit(True), F.col("fine_amount"))).cast(AMOUNT_SUM),
+                           zero).alias("paid_amount")))
+    return out.withColumn(
+        "paid_share",
+        F.when(F.col("total_amount") != 0, (F.col("paid_amount") / F.col("total_amount")).cast("double")))

@@ -293,3 +293,13 @@ def book_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 def loan_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     lib = _lib(spark, data_dir)
     return models.loan_demand_forecast(lib.issued_status, lib.employees)
+
+
+def employee_branch_details(spark: SparkSession, data_dir: str) -> DataFrame:
+    lib = _lib(spark, data_dir)
+    return analytics.employee_branch_details(lib.employees, lib.branch)
+
+
+def fine_recovery_by_branch(spark: SparkSession, data_dir: str) -> DataFrame:
+    lib = _lib(spark, data_dir)
+    return analytics.fine_recovery_by_branch(lib.fines, lib.issued_status, lib.employees)
