@@ -68,7 +68,7 @@ def apply_late_fines(
     return fines.select(*FINES.columns).unionByName(numbered.select(*FINES.columns))
 
 
-def late_fines_daily_runs(
+def late_fines_daily_new(
     issued: DataFrame,
     returns: DataFrame,
     fines: DataFrame,
@@ -79,8 +79,8 @@ def late_fines_daily_runs(
     daily_rate: Decimal | str | float = Decimal("1.00"),
     is_paid: bool | None = True,
 ) -> DataFrame:
-    """The fines table after one `apply_late_fines` run per day from
-    `first_day` to `last_day`, each run seeing the fines of the earlier ones.
+    """The fines added by one `apply_late_fines` run per day from `first_day`
+    to `last_day`, each run seeing the fines of the earlier ones.
 
     Computed in one pass: a loan first qualifies on day d + loan_days +
     grace_days + 1, so it is fined on the later of that day and `first_day`
@@ -96,4 +96,11 @@ def late_fines_daily_runs(
                    _checked_amount(F.datediff("fine_date", F.date_add("d", loan_days)), rate).alias("fine_amount"),
                    F.lit(is_paid).cast("boolean").alias("is_paid")))
     numbered = dense_ids(new, ["fine_date", "issued_id"], _next_fine_id(fines), "fine_id")
-    return fines.select(*FINES.columns).unionByName(numbered.select(*FINES.columns))
+    return numbered.select(*FINES.columns)
+
+
+def late_fines_daily_runs(issued: DataFrame, returns: DataFrame, fines: DataFrame,
+                          first_day: _dt.date | str, last_day: _dt.date | str, **rules) -> DataFrame:
+    """The whole fines table after the daily runs from `first_day` to `last_day`."""
+    new = late_fines_daily_new(issued, returns, fines, first_day, last_day, **rules)
+    return fines.select(*FINES.columns).unionByName(new)

@@ -9,8 +9,12 @@ together are written first and committed in one record.
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from lendwise.functions.columns import as_date
 from lendwise.operators import changes, checkout, fines
 from lendwise.plans.queries import AS_OF, _lib
 from lendwise.sources.tables import TableStore
@@ -84,12 +88,20 @@ def apply_late_fines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def late_fines_daily_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One fine run per day over the standard window.
+
+    The runs are computed together (the closed form equals running them one
+    by one).  The version holds one folder per run, `run=<day>`, with the
+    fines that run added, next to `run=base` with the fines that existed
+    before; all are written in one job and committed together, so a reader
+    never sees a partial set of runs and a rerun rewrites the same folders."""
     lib, store = _lib(spark, data_dir), _store(spark, data_dir)
-    new_fines = fines.late_fines_daily_runs(lib.issued_status, lib.return_status, lib.fines,
-                                            DAILY_RUNS_FIRST, DAILY_RUNS_LAST)
-    version = f"late-fines-daily-{DAILY_RUNS_FIRST}-{DAILY_RUNS_LAST}"
-    # One partition per fine_date: each day's run is its own folder.
-    store.write({"fines": new_fines}, version, partition_by={"fines": ["fine_date"]})
+    first, last = as_date(DAILY_RUNS_FIRST), as_date(DAILY_RUNS_LAST)
+    version = f"daily-fine-runs-{first.isoformat()}-{last.isoformat()}"
+    new = fines.late_fines_daily_new(lib.issued_status, lib.return_status, lib.fines, first, last)
+    runs = (lib.fines.withColumn("run", F.lit("base"))
+            .unionByName(new.withColumn("run", F.col("fine_date").cast("string"))))
+    store.write({"fines": runs}, version, partition_by={"fines": ["run"]})
     return store.read("fines", version)
 
 
