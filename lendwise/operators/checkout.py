@@ -43,9 +43,9 @@ class Checkout:
     rounds: int
 
 
-def _available_isbns(books: DataFrame) -> DataFrame:
-    """(isbn, title) of ISBNs whose every books row has status exactly 'yes'."""
-    return (books.where(F.col("isbn").isNotNull()).groupBy("isbn")
+def _available_isbns(books: DataFrame, wanted: DataFrame) -> DataFrame:
+    """(isbn, title) of the `wanted` ISBNs whose every books row has status exactly 'yes'."""
+    return (books.join(wanted, "isbn", "left_semi").groupBy("isbn")
             .agg(F.bool_and(F.coalesce(F.col("status") == "yes", F.lit(False))).alias("_ok"),
                  F.min("book_title").alias("_title"))
             .where("_ok").select(F.col("isbn").alias("_avail_isbn"), "_title"))
@@ -53,9 +53,16 @@ def _available_isbns(books: DataFrame) -> DataFrame:
 
 def _self_valid(req: DataFrame, issued: DataFrame, members: DataFrame, employees: DataFrame) -> DataFrame:
     """Adds `_valid`: the request breaks no rule that is independent of other requests."""
-    used = issued.select(F.col("issued_id").alias("_used")).distinct()
-    mem = members.select(F.col("member_id").alias("_mem")).distinct()
-    emp = employees.select(F.col("emp_id").alias("_emp")).distinct()
+    # Only the keys that the batch mentions are looked up: the loans, members
+    # and employees are first cut down to those keys by semi joins, so the
+    # distinct runs over a handful of matches, not over all loans.
+    def present(table: DataFrame, col: str, req_col: str, alias: str) -> DataFrame:
+        keys = req.where(F.col(req_col).isNotNull()).select(F.col(req_col).alias(col)).distinct()
+        return table.select(col).join(keys, col, "left_semi").distinct().select(F.col(col).alias(alias))
+
+    used = present(issued, "issued_id", "issued_id", "_used")
+    mem = present(members, "member_id", "member_id", "_mem")
+    emp = present(employees, "emp_id", "emp_id", "_emp")
     r = (req.join(used, req["issued_id"] == used["_used"], "left")
          .join(mem, req["member_id"] == mem["_mem"], "left")
          .join(emp, req["emp_id"] == emp["_emp"], "left"))
@@ -114,7 +121,7 @@ def decide_requests(
     if not dup.isEmpty():
         raise ValueError("request_seq must be unique within a batch")
     req = requests.select(*REQUEST_COLUMNS)
-    avail = _available_isbns(books)
+    avail = _available_isbns(books, req.where(F.col("isbn").isNotNull()).select("isbn").distinct())
     r = _self_valid(req, issued, members, employees)
     r = r.join(avail, r["isbn"] == avail["_avail_isbn"], "left").withColumn(
         "_available", F.col("_avail_isbn").isNotNull())
