@@ -3,8 +3,8 @@
 A transactional database checks keys, references, lengths and NOT NULL row by
 row as rows arrive.  Here each rule is one set-based job that returns the
 offending rows (or a count per rule), so a loader can quarantine them and a
-change job can refuse a batch that has any.  Every check reads each table
-once.
+change job can refuse a batch that has any.  Each check shuffles as little
+as it can: keys and counts first, whole rows only where a key is in doubt.
 """
 
 from __future__ import annotations
@@ -29,12 +29,16 @@ def key_violations(df: DataFrame, key: str) -> DataFrame:
     """Key values that are null or held by more than one row, with the number
     of rows and of distinct whole rows holding them (1 means exact copies only).
 
-    Exact copies are collapsed first (a partial aggregate per executor), so the
-    second aggregation sees one row per distinct row."""
-    distinct_rows = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
-    return (distinct_rows.groupBy(key)
-            .agg(F.sum("_copies").cast("long").alias("row_count"), F.count(F.lit(1)).alias("distinct_rows"))
-            .where(F.col(key).isNull() | (F.col("row_count") > 1)))
+    Only the key column is shuffled to find the violating keys (a partial
+    count per executor first); whole rows are compared only for the rows of
+    those keys, which a semi join picks out before the second aggregation."""
+    counts = (df.groupBy(key).agg(F.count(F.lit(1)).alias("row_count"))
+              .where(F.col(key).isNull() | (F.col("row_count") > 1)))
+    bad_keys = counts.where(F.col(key).isNotNull()).select(key)
+    suspects = df.join(bad_keys, key, "left_semi").unionByName(df.where(F.col(key).isNull()))
+    distinct_rows = (suspects.distinct().groupBy(key).agg(F.count(F.lit(1)).alias("distinct_rows")))
+    return (counts.join(distinct_rows, counts[key].eqNullSafe(distinct_rows[key]), "inner")
+            .select(counts[key], counts["row_count"], distinct_rows["distinct_rows"]))
 
 
 def check_primary_keys(tables: Mapping[str, DataFrame], specs: tuple[TableSpec, ...] = CIRCULATION) -> DataFrame:
