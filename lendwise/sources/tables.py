@@ -18,6 +18,7 @@ changes nothing that was already committed.
 from __future__ import annotations
 
 import datetime as _dt
+import hashlib
 import os
 from collections.abc import Mapping
 
@@ -82,11 +83,16 @@ class TableStore:
         """The store that holds tables derived from `data_dir`.
 
         It lies under the session's warehouse folder, one sub-folder per input
-        data set, so jobs over different inputs never share outputs.
+        folder (its name plus a hash of its full path), so jobs over different
+        inputs never share outputs or stream checkpoints.
         """
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
-        dataset = os.path.basename(os.path.normpath(data_dir)) or "default"
-        return cls(spark, f"{warehouse.rstrip('/')}/lendwise/{dataset}")
+        normalized = data_dir.rstrip("/")
+        if "://" not in normalized:
+            normalized = os.path.abspath(normalized)
+        dataset = os.path.basename(normalized) or "default"
+        tag = hashlib.sha1(normalized.encode("utf-8")).hexdigest()[:10]
+        return cls(spark, f"{warehouse.rstrip('/')}/lendwise/{dataset}-{tag}")
 
     def version_path(self, name: str, version: str) -> str:
         return f"{self.root}/{name}/version={version}"
