@@ -129,14 +129,26 @@ def overdue_risk(
 
 
 def book_recommendations(
-    issued: DataFrame, books: DataFrame, members: DataFrame, k: int = 10, rank: int = 16, seed: int = 7
+    issued: DataFrame, books: DataFrame, members: DataFrame, k: int = 10, clusters: int | None = None,
+    rank: int = 16, seed: int = 7,
 ) -> DataFrame:
-    """Up to `k` unread books per member, from implicit-feedback matrix
-    factorisation (ALS) of who borrowed what.
+    """Up to `k` unread books per member, the most borrowed among members with
+    similar borrowing histories.
+
+    1. Implicit-feedback matrix factorisation (ALS) of who borrowed what gives
+       each member a taste vector; k-means groups members by those vectors.
+    2. Within each group, books are ranked by how many of its members
+       borrowed them (then by loans, then ISBN).
+    3. A member who has read r books needs at most the group's first k + r
+       books to find k unread ones, so exactly those rank slots are generated
+       per member and equi-joined to the ranking.  Nothing scores every
+       member against every book; the work is linear in the loans.
+
+    Members and books are numbered with the balanced numbering, not a
+    driver-side index.  Members who never borrowed get no suggestions."""
+    from pyspark.ml.clustering import KMeans
+    from pyspark.ml.functions import array_to_vector
 
-    Members and books are numbered with the balanced numbering rather than a
-    driver-side index, and the factor model scores each member against the
-    catalogue block by block, keeping only a bounded top list per member."""
     known_members = members.select("member_id").distinct()
     borrowed = (issued.where(F.col("issued_member_id").isNotNull() & F.col("issued_book_isbn").isNotNull())
                 .groupBy(F.col("issued_member_id").alias("member_id"), F.col("issued_book_isbn").alias("isbn"))
@@ -145,21 +157,42 @@ def book_recommendations(
                 .join(books.select("isbn").distinct(), "isbn", "left_semi"))
     member_ids = number_in_order(borrowed.select("member_id").distinct(), ["member_id"], number_col="user")
     book_ids = number_in_order(borrowed.select("isbn").distinct(), ["isbn"], number_col="item")
-    ratings = borrowed.join(member_ids, "member_id").join(book_ids, "isbn")
+    ratings = (borrowed.join(member_ids, "member_id").join(book_ids, "isbn")
+               .select("user", "item", "times"))
+    ensure_checkpoint_dir(ratings.sparkSession)
+    ratings = ratings.checkpoint()
+
     als = ALS(userCol="user", itemCol="item", ratingCol="times", implicitPrefs=True, rank=rank,
-              maxIter=10, regParam=0.05, alpha=10.0, coldStartStrategy="drop", seed=seed)
-    model = als.fit(ratings)
-    # Ask for extra candidates so that k remain after dropping books already read.
-    candidates = (model.recommendForAllUsers(k * 3)
-                  .select("user", F.posexplode("recommendations").alias("_pos", "_rec"))
-                  .select("user", F.col("_rec.item").alias("item"), F.col("_rec.rating").alias("score")))
-    unread = candidates.join(ratings.select("user", "item"), ["user", "item"], "left_anti")
-    w = Window.partitionBy("user").orderBy(F.col("score").desc(), F.col("item"))
-    top = unread.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+              maxIter=10, regParam=0.05, alpha=10.0, seed=seed)
+    tastes = (als.fit(ratings).userFactors
+              .select(F.col("id").alias("user"), array_to_vector("features").alias("taste")))
+    n_members = tastes.count()
+    n_groups = clusters or max(2, min(1000, round((n_members / 20) ** 0.5)))
+    groups = (KMeans(k=n_groups, seed=seed, featuresCol="taste", predictionCol="group").fit(tastes)
+              .transform(tastes).select("user", "group"))
+
+    in_group = ratings.join(groups, "user")
+    ranking = (in_group.groupBy("group", "item")
+               .agg(F.count(F.lit(1)).alias("borrowers"), F.sum("times").alias("loans"))
+               .withColumn("slot", F.row_number().over(
+                   Window.partitionBy("group").orderBy(F.col("borrowers").desc(), F.col("loans").desc(), "item"))))
+    read_counts = ratings.groupBy("user").agg(F.count(F.lit(1)).alias("read"))
+    slots = (groups.join(read_counts, "user")
+             .select("user", "group", F.explode(F.sequence(F.lit(1), F.col("read") + F.lit(k))).alias("slot")))
+    unread = (slots.join(ranking, ["group", "slot"])
+              .join(ratings.select("user", "item"), ["user", "item"], "left_anti"))
+    # The k best slots per member, in two steps so that a member with a very
+    # long history is spread over several tasks.
+    bucket = F.pmod(F.col("slot"), F.lit(64))
+    first = (unread.withColumn("_b", bucket)
+             .withColumn("_r", F.row_number().over(Window.partitionBy("user", "_b").orderBy("slot")))
+             .where(F.col("_r") <= k))
+    top = (first.withColumn("rank", F.row_number().over(Window.partitionBy("user").orderBy("slot")))
+           .where(F.col("rank") <= k))
     titles = books.groupBy("isbn").agg(F.min("book_title").alias("book_title"))
     return (top.join(member_ids, "user").join(book_ids, "item").join(titles, "isbn", "left")
             .select("member_id", F.col("rank").cast("int"), "isbn", "book_title",
-                    F.col("score").cast("double")))
+                    F.col("borrowers").cast("double").alias("score")))
 
 
 def loan_demand_forecast(issued: DataFrame, employees: DataFrame, horizon: int = 14, weeks: int = 8) -> DataFrame:
