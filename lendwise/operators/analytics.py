@@ -72,7 +72,11 @@ def member_activity_summary(members: DataFrame, issued: DataFrame, returns: Data
 def unpaid_fines_by_member(fines: DataFrame, issued: DataFrame) -> DataFrame:
     """Number and exact total of unpaid fines per member of the fined loan."""
     unpaid = fines.where(F.col("is_paid") == F.lit(False)).select("issued_id", "fine_amount")
+    # Only loans that carry an unpaid fine are looked at: the loans are cut
+    # down by a semi join with the fined ids before the distinct.
     owners = (issued.where(F.col("issued_member_id").isNotNull())
+              .select("issued_id", "issued_member_id")
+              .join(unpaid.select("issued_id"), "issued_id", "left_semi")
               .select(F.col("issued_id").alias("_iid"), F.col("issued_member_id").alias("member_id"))
               .distinct())
     return (unpaid.join(owners, unpaid["issued_id"] == owners["_iid"], "inner")
@@ -296,9 +300,10 @@ def fine_recovery_by_branch(fines: DataFrame, issued: DataFrame, employees: Data
     issued_id (null branch for unknown employees); fines of unknown loans are
     left out.  paid_share is paid_amount / total_amount, null when the total
     is zero."""
-    loan_branch = (with_loan_branch(issued.select("issued_id", "issued_emp_id"), employees)
-                   .select(F.col("issued_id").alias("_iid"), "branch_id").distinct())
     f = fines.select("issued_id", "fine_amount", "is_paid")
+    fined_loans = issued.select("issued_id", "issued_emp_id").join(f.select("issued_id"), "issued_id", "left_semi")
+    loan_branch = (with_loan_branch(fined_loans, employees)
+                   .select(F.col("issued_id").alias("_iid"), "branch_id").distinct())
     joined = f.join(loan_branch, f["issued_id"] == loan_branch["_iid"], "inner")
     zero = F.lit(0).cast(AMOUNT_SUM)
     out = (joined.groupBy("branch_id")

@@ -34,7 +34,9 @@ def arrival_violations(books: DataFrame, arrivals: DataFrame) -> DataFrame:
     Rules: a null ISBN, an ISBN already in books, an ISBN held by two or more
     arrival rows, or a string over its declared limit (trailing spaces do not
     count)."""
-    known = books.select(F.col("isbn").alias("_known")).distinct().withColumn("_in_books", F.lit(True))
+    arriving = arrivals.where(F.col("isbn").isNotNull()).select("isbn").distinct()
+    known = (books.select("isbn").join(arriving, "isbn", "left_semi").distinct()
+             .select(F.col("isbn").alias("_known")).withColumn("_in_books", F.lit(True)))
     repeats = (arrivals.where(F.col("isbn").isNotNull()).groupBy(F.col("isbn").alias("_rep"))
                .agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1))
     a = (arrivals.join(known, arrivals["isbn"] == known["_known"], "left")
@@ -125,11 +127,12 @@ class LoanDelete:
 def delete_cancelled_loans(issued: DataFrame, cancellations: DataFrame, returns: DataFrame, fines: DataFrame) -> LoanDelete:
     """Delete cancelled loans (all copies) unless a return row blocks them,
     cascading the delete to their fines."""
-    cancelled = (cancellations.select("issued_id").distinct()
-                 .join(issued.select("issued_id"), "issued_id", "left_semi"))
-    returned = returns.select("issued_id")
-    blocked = cancelled.join(returned, "issued_id", "left_semi")
-    doomed = cancelled.join(returned, "issued_id", "left_anti")
+    # Loans and returns are filtered by the (small) set of cancelled ids, so
+    # the large tables are scanned once and never aggregated as a whole.
+    requested = cancellations.select("issued_id").distinct()
+    cancelled = issued.select("issued_id").join(requested, "issued_id", "left_semi").distinct()
+    blocked = returns.select("issued_id").join(cancelled, "issued_id", "left_semi").distinct()
+    doomed = cancelled.join(blocked, "issued_id", "left_anti")
     return LoanDelete(
         issued=issued.join(doomed, "issued_id", "left_anti").select(*issued.columns),
         fines=fines.join(doomed, "issued_id", "left_anti").select(*fines.columns),

@@ -111,9 +111,13 @@ def check_delete_blockers(cancellations: DataFrame, issued: DataFrame, returns:
     """Cancelled loans that exist and have return rows (which block the
     delete), with the fines that the delete would cascade to."""
     wanted = cancellations.select("issued_id").distinct()
-    wanted = wanted.join(issued.select("issued_id"), "issued_id", "left_semi")
-    ret = returns.groupBy("issued_id").agg(F.count(F.lit(1)).alias("return_rows"))
-    fin = fines.groupBy("issued_id").agg(F.count(F.lit(1)).alias("_fines"))
+    # The large tables are filtered by the (small) set of cancelled ids
+    # before anything is aggregated.
+    wanted = issued.select("issued_id").join(wanted, "issued_id", "left_semi").distinct()
+    ret = (returns.select("issued_id").join(wanted, "issued_id", "left_semi")
+           .groupBy("issued_id").agg(F.count(F.lit(1)).alias("return_rows")))
+    fin = (fines.select("issued_id").join(wanted, "issued_id", "left_semi")
+           .groupBy("issued_id").agg(F.count(F.lit(1)).alias("_fines")))
     return (wanted.join(ret, "issued_id", "inner")
             .join(fin, "issued_id", "left")
             .select("issued_id", "return_rows", F.coalesce("_fines", F.lit(0)).cast("long").alias("fine_rows")))
