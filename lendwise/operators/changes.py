@@ -11,12 +11,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendwise.functions.columns import trimmed_length
+from lendwise.functions.columns import as_date, trimmed_length
 from lendwise.operators.reports import BOOK_COLUMNS, MEMBER_COLUMNS
-from lendwise.schema import BOOKS
+from lendwise.schema import BOOKS, TableSpec
 
 
 @dataclass
@@ -28,39 +28,102 @@ class BookBatch:
     accepted: bool
 
 
-def arrival_violations(books: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """Arrival rows that break a key or length rule, one row per rule broken.
-
-    Rules: a null ISBN, an ISBN already in books, an ISBN held by two or more
-    arrival rows, or a string over its declared limit (trailing spaces do not
-    count)."""
-    arriving = arrivals.where(F.col("isbn").isNotNull()).select("isbn").distinct()
-    known = (books.select("isbn").join(arriving, "isbn", "left_semi").distinct()
-             .select(F.col("isbn").alias("_known")).withColumn("_in_books", F.lit(True)))
-    repeats = (arrivals.where(F.col("isbn").isNotNull()).groupBy(F.col("isbn").alias("_rep"))
+def row_violations(existing: DataFrame, rows: DataFrame, spec: TableSpec) -> DataFrame:
+    """Rows of an insert batch that break a rule of the table, one row per
+    offending batch row with every rule it breaks.
+
+    Rules: a null key, a key already in the table, a key held by two or more
+    batch rows, a string over its declared limit (trailing spaces do not
+    count), or a null in a required column.  Only the keys of the batch are
+    looked up in the table."""
+    key = spec.key
+    arriving = rows.where(F.col(key).isNotNull()).select(key).distinct()
+    known = (existing.select(key).join(arriving, key, "left_semi").distinct()
+             .select(F.col(key).alias("_known")).withColumn("_in_table", F.lit(True)))
+    repeats = (rows.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("_rep"))
                .agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1))
-    a = (arrivals.join(known, arrivals["isbn"] == known["_known"], "left")
-         .join(repeats, arrivals["isbn"] == repeats["_rep"], "left"))
+    a = (rows.join(known, rows[key] == known["_known"], "left")
+         .join(repeats, rows[key] == repeats["_rep"], "left"))
     reasons = [
-        F.when(F.col("isbn").isNull(), F.lit("null isbn")),
-        F.when(F.col("_in_books"), F.lit("isbn already in books")),
-        F.when(F.col("_n").isNotNull(), F.lit("isbn repeated in batch")),
+        F.when(F.col(key).isNull(), F.lit(f"null {key}")),
+        F.when(F.col("_in_table"), F.lit(f"{key} already in {spec.name}")),
+        F.when(F.col("_n").isNotNull(), F.lit(f"{key} repeated in batch")),
     ]
-    for c, n in BOOKS.limits.items():
+    for c, n in spec.limits.items():
         reasons.append(F.when(trimmed_length(c) > n, F.lit(f"{c} longer than {n}")))
+    for c in spec.required:
+        if c != key:
+            reasons.append(F.when(F.col(c).isNull(), F.lit(f"null {c}")))
     return (a.withColumn("_reasons", F.filter(F.array(*reasons), lambda r: r.isNotNull()))
             .where(F.size("_reasons") > 0)
-            .select(*arrivals.columns, F.array_join("_reasons", "; ").alias("reason")))
+            .select(*rows.columns, F.array_join("_reasons", "; ").alias("reason")))
+
+
+def arrival_violations(books: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """Catalogue arrivals that break a key or length rule of books."""
+    return row_violations(books, arrivals, BOOKS)
+
+
+@dataclass
+class Insert:
+    """Outcome of an all-or-nothing insert."""
+
+    table: DataFrame          # the resulting table
+    violations: DataFrame     # offending batch rows, with a reason
+    accepted: bool
+
+
+def insert_rows(existing: DataFrame, rows: DataFrame, spec: TableSpec) -> Insert:
+    """Append a batch to a table after checking every row, or append nothing."""
+    violations = row_violations(existing, rows, spec)
+    accepted = violations.limit(1).count() == 0
+    result = existing.select(*spec.columns)
+    if accepted:
+        result = result.unionByName(rows.select(*spec.columns))
+    return Insert(result, violations, accepted)
+
+
+def insert_missing(existing: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """Append the batch rows whose key is not in the table yet, one per key
+    (the smallest row when a key repeats in the batch), so a rerun adds nothing."""
+    cols = existing.columns
+    fresh = (rows.where(F.col(key).isNotNull())
+             .join(existing.select(F.col(key).alias("_known")), F.col(key) == F.col("_known"), "left_anti"))
+    one = fresh.groupBy(key).agg(F.min(F.struct(*cols)).alias("_row")).select("_row.*")
+    return existing.unionByName(one.select(*cols))
+
+
+def update_rows(df: DataFrame, predicate, values: dict) -> DataFrame:
+    """Set columns on the rows where `predicate` is true; a row where it is
+    null or false is left as it is.  `values` maps columns to literals or
+    column expressions (evaluated on the row before the update)."""
+    hit = F.coalesce(predicate, F.lit(False))
+    return df.withColumns({c: F.when(hit, v if isinstance(v, Column) else F.lit(v)).otherwise(F.col(c))
+                           for c, v in values.items()})
+
+
+def delete_rows(df: DataFrame, predicate) -> DataFrame:
+    """Remove the rows where `predicate` is true; a row where it is null stays."""
+    return df.where(~F.coalesce(predicate, F.lit(False)))
+
+
+def apply_fine_defaults(fines: DataFrame, as_of=None) -> DataFrame:
+    """Fill the columns a new fine may omit: fine_date with the day of the
+    run and is_paid with false.  A column that is present keeps its values,
+    nulls included."""
+    out = fines
+    if "fine_date" not in out.columns:
+        out = out.withColumn("fine_date", F.lit(as_date(as_of)))
+    if "is_paid" not in out.columns:
+        out = out.withColumn("is_paid", F.lit(False))
+    return out
 
 
 def insert_new_books(books: DataFrame, arrivals: DataFrame) -> BookBatch:
     """Append every arrival to books, or nothing if any arrival breaks a rule."""
+    result = insert_rows(books, arrivals.select(*BOOK_COLUMNS), BOOKS)
     violations = arrival_violations(books, arrivals)
-    accepted = violations.limit(1).count() == 0
-    result = books.select(*BOOK_COLUMNS)
-    if accepted:
-        result = result.unionByName(arrivals.select(*BOOK_COLUMNS))
-    return BookBatch(result, violations, accepted)
+    return BookBatch(result.table, violations, result.accepted)
 
 
 def insert_missing_books(books: DataFrame, arrivals: DataFrame) -> DataFrame:

@@ -162,3 +162,57 @@ def profile_table(df: DataFrame, name: str) -> DataFrame:
 def profile_tables(tables: Mapping[str, DataFrame], names: list[str] | None = None) -> DataFrame:
     names = names or list(SPECS)
     return _union_all([profile_table(tables[n], n) for n in names])
+
+
+def null_violations(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Rows with a null in any of `cols` (columns declared NOT NULL)."""
+    cond = F.lit(False)
+    for c in cols:
+        cond = cond | F.col(c).isNull()
+    return df.where(cond)
+
+
+def type_violations(df: DataFrame, spec: TableSpec) -> DataFrame:
+    """Values that do not fit their declared type, one row per row and column:
+    text that is not a date or a number, or a number too large for its
+    decimal precision.  Columns already of the declared type always fit."""
+    declared = {f.name: f.dataType for f in spec.schema.fields}
+    actual = dict(df.dtypes)
+    tried = [c for c in df.columns if c in declared and actual[c] != declared[c].simpleString()]
+    if not tried:
+        return df.sparkSession.createDataFrame(
+            [], "column_name string, value string, declared_type string")
+    checks_ = F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"),
+                 F.lit(declared[c].simpleString()).alias("declared_type"),
+                 (F.col(c).isNotNull() & F.col(c).try_cast(declared[c]).isNull()).alias("bad"))
+        for c in tried
+    ])
+    return (df.select(F.filter(checks_, lambda s: s["bad"]).alias("_bad"))
+            .where(F.size("_bad") > 0)
+            .select(F.explode("_bad").alias("_v"))
+            .select("_v.column_name", "_v.value", "_v.declared_type"))
+
+
+# References whose child rows are deleted with the parent instead of blocking it.
+CASCADING = {("fines", "issued_id")}
+
+
+def delete_blockers(tables: Mapping[str, DataFrame], table: str, doomed_keys: DataFrame,
+                    references=FOREIGN_KEYS) -> DataFrame:
+    """Child rows that stop the rows of `table` with the given keys from being
+    deleted, per declared reference (cascading references excluded), as
+    (reference, child_value, row_count).  `doomed_keys` has the keys in its
+    first column."""
+    keys = doomed_keys.select(F.col(doomed_keys.columns[0]).alias("_doomed")).distinct()
+    frames = []
+    for child, col, parent, _ in references:
+        if parent != table or (child, col) in CASCADING:
+            continue
+        c = tables[child].select(col).join(keys, F.col(col) == F.col("_doomed"), "left_semi")
+        frames.append(c.groupBy(col).agg(F.count(F.lit(1)).alias("row_count"))
+                      .select(F.lit(f"{child}.{col}").alias("reference"),
+                              F.col(col).cast("string").alias("child_value"), "row_count"))
+    if not frames:
+        return doomed_keys.sparkSession.createDataFrame([], "reference string, child_value string, row_count bigint")
+    return _union_all(frames)

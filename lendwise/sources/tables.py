@@ -39,6 +39,24 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(spec.schema).parquet(table_path(data_dir, name))
 
 
+def load_rows(spark: SparkSession, rows: list, columns: list[str], spec: TableSpec) -> DataFrame:
+    """A typed table from literal rows given for some of its columns.
+
+    Values arrive as text (or already typed) and are cast to the declared
+    types, so '2024-03-10' becomes a date; columns not listed are null."""
+    raw = spark.createDataFrame(
+        [tuple(None if v is None else str(v) for v in r) for r in rows],
+        T.StructType([T.StructField(c, T.StringType()) for c in columns]))
+    return raw.select(*[
+        (F.col(f.name).cast(f.dataType) if f.name in columns else F.lit(None).cast(f.dataType)).alias(f.name)
+        for f in spec.schema.fields])
+
+
+def empty_table(spark: SparkSession, spec: TableSpec) -> DataFrame:
+    """An empty table with the declared schema."""
+    return spark.createDataFrame([], spec.schema)
+
+
 class Library:
     """The circulation tables of one data folder, as lazily read DataFrames."""
 
@@ -64,6 +82,9 @@ class Library:
         raise AttributeError(name)
 
 
+# The version recorded when a table is dropped.
+DROPPED = "dropped"
+
 _COMMIT_SCHEMA = T.StructType([
     T.StructField("committed_at", T.TimestampType(), False),
     T.StructField("version", T.StringType(), False),
@@ -130,6 +151,15 @@ class TableStore:
         self.write_unpublished(tables, version, partition_by)
         self.commit(list(tables), version)
 
+    def create(self, spec: TableSpec) -> DataFrame:
+        """Create an empty table with its declared schema, replacing any current version."""
+        return self.save_snapshot(empty_table(self.spark, spec), spec.name, "empty")
+
+    def drop(self, name: str) -> None:
+        """Drop a table: record that it has no current version.  Its files stay
+        where they are, so a drop never deletes data that a reader may hold."""
+        self.commit([name], DROPPED)
+
     def current_version(self, name: str) -> str | None:
         try:
             log = self.spark.read.schema(_COMMIT_SCHEMA).parquet(self._commit_log())
@@ -137,7 +167,9 @@ class TableStore:
             return None
         row = (log.where(F.col("table_name") == name)
                .agg(F.max_by("version", "committed_at").alias("v")).first())
-        return None if row is None else row["v"]
+        if row is None or row["v"] == DROPPED:
+            return None
+        return row["v"]
 
     def has(self, name: str) -> bool:
         return self.current_version(name) is not None
