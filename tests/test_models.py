@@ -53,3 +53,27 @@ def test_forecast_covers_two_weeks_per_branch(spark, sf_small):
         assert r["forecast_loans"] >= 0
         per_branch.setdefault(r["branch_id"], set()).add(r["day"])
     assert per_branch and all(d == days for d in per_branch.values())
+
+
+def test_recommendations_find_held_out_books_better_than_chance(spark, sf_small):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from lendwise.operators.models import book_recommendations
+    from lendwise.sources.tables import Library
+
+    lib = Library(spark, sf_small)
+    loans = lib.issued_status.where(F.col("issued_member_id").isNotNull() & F.col("issued_book_isbn").isNotNull()
+                                    & F.col("issued_date").isNotNull())
+    latest = Window.partitionBy("issued_member_id").orderBy(F.col("issued_date").desc(), F.col("issued_id").desc())
+    ranked = loans.withColumn("_r", F.row_number().over(latest))
+    train = ranked.where("_r > 1").drop("_r")
+    seen = train.select(F.col("issued_member_id").alias("member_id"), F.col("issued_book_isbn").alias("isbn"))
+    held = (ranked.where("_r = 1")
+            .select(F.col("issued_member_id").alias("member_id"), F.col("issued_book_isbn").alias("isbn"))
+            .join(seen, ["member_id", "isbn"], "left_anti"))
+    recs = book_recommendations(train, lib.books, lib.members, k=10)
+    n = held.count()
+    hits = held.join(recs.select("member_id", "isbn"), ["member_id", "isbn"]).count()
+    chance = 10 / lib.books.select("isbn").distinct().count()
+    assert n > 0 and hits / n >= 3 * chance
