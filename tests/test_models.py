@@ -77,3 +77,26 @@ def test_recommendations_find_held_out_books_better_than_chance(spark, sf_small)
     hits = held.join(recs.select("member_id", "isbn"), ["member_id", "isbn"]).count()
     chance = 10 / lib.books.select("isbn").distinct().count()
     assert n > 0 and hits / n >= 3 * chance
+
+
+def test_forecast_backtest_beats_flat_mean(spark, sf_small):
+    from pyspark.sql import functions as F
+
+    from lendwise.functions.columns import with_loan_branch
+    from lendwise.operators.models import loan_demand_forecast
+    from lendwise.sources.tables import Library
+
+    lib = Library(spark, sf_small)
+    last = lib.issued_status.agg(F.max("issued_date")).first()[0]
+    cut = last - dt.timedelta(days=14)
+    past = lib.issued_status.where(F.col("issued_date") <= F.lit(cut))
+    forecast = {(r[0], r[1]): r[2] for r in loan_demand_forecast(past, lib.employees).collect()}
+    later = with_loan_branch(lib.issued_status.where(F.col("issued_date") > F.lit(cut)), lib.employees)
+    actual = {(r[0], r[1]): r[2] for r in later.groupBy("branch_id", "issued_date").count().collect()}
+    recent = with_loan_branch(past.where(F.col("issued_date") > F.lit(cut - dt.timedelta(days=56))), lib.employees)
+    flat = {r[0]: r[1] / 56 for r in recent.groupBy("branch_id").count().collect()}
+    days = [cut + dt.timedelta(days=i) for i in range(1, 15)]
+    branches = {b for b, _ in forecast}
+    err = sum(abs(forecast[(b, d)] - actual.get((b, d), 0)) for b in branches for d in days)
+    err_flat = sum(abs(flat.get(b, 0) - actual.get((b, d), 0)) for b in branches for d in days)
+    assert err < err_flat
