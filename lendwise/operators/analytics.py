@@ -314,3 +314,29 @@ def fine_recovery_by_branch(fines: DataFrame, issued: DataFrame, employees: Data
     return out.withColumn(
         "paid_share",
         F.when(F.col("total_amount") != 0, (F.col("paid_amount") / F.col("total_amount")).cast("double")))
+
+
+def member_fine_history(fines: DataFrame, issued: DataFrame) -> DataFrame:
+    """Per member and month of fine_date: fines assessed and their amounts by
+    payment state.
+
+    A fine belongs to every distinct non-null member among the loan rows with
+    its issued_id; fines of unknown loans belong to nobody.  Only loans that
+    carry a fine are looked at."""
+    f = fines.where(F.col("fine_date").isNotNull()).select("issued_id", "fine_date", "fine_amount", "is_paid")
+    owners = (issued.where(F.col("issued_member_id").isNotNull())
+              .select("issued_id", "issued_member_id")
+              .join(f.select("issued_id"), "issued_id", "left_semi")
+              .select(F.col("issued_id").alias("_iid"), F.col("issued_member_id").alias("member_id"))
+              .distinct())
+    zero = F.lit(0).cast(AMOUNT_SUM)
+
+    def amount_where(cond):
+        return F.coalesce(F.sum(F.when(cond, F.col("fine_amount"))).cast(AMOUNT_SUM), zero)
+
+    return (f.join(owners, f["issued_id"] == owners["_iid"], "inner")
+            .groupBy("member_id", month_text("fine_date").alias("fine_month"))
+            .agg(F.count(F.lit(1)).alias("fines"),
+                 F.coalesce(F.sum("fine_amount").cast(AMOUNT_SUM), zero).alias("total_amount"),
+                 amount_where(F.col("is_paid") == F.lit(True)).alias("paid_amount"),
+                 amount_where(F.col("is_paid") == F.lit(False)).alias("unpaid_amount")))

@@ -303,3 +303,8 @@ def employee_branch_details(spark: SparkSession, data_dir: str) -> DataFrame:
 def fine_recovery_by_branch(spark: SparkSession, data_dir: str) -> DataFrame:
     lib = _lib(spark, data_dir)
     return analytics.fine_recovery_by_branch(lib.fines, lib.issued_status, lib.employees)
+
+
+def member_fine_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    lib = _lib(spark, data_dir)
+    return analytics.member_fine_history(lib.fines, lib.issued_status)
