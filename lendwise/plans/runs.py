@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as _dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,7 +61,11 @@ def analysis_run(spark: SparkSession, data_dir: str, as_of: _dt.date | str | Non
     store.write({"checkout_outcomes": result.outcomes, "issued_status": result.issued, "books": result.books},
                 f"daily-{day}")
     steps.append(("issue_books", store.read("checkout_outcomes", f"daily-{day}")))
-    return spark.createDataFrame([(name, df.count()) for name, df in steps], _STEP_REPORT)
+    # Every write above happened in step order; counting the results only
+    # reads, so the counts run side by side.
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        counts = list(pool.map(lambda step: (step[0], step[1].count()), steps))
+    return spark.createDataFrame(counts, _STEP_REPORT)
 
 
 def run_analysis_reports(spark: SparkSession, data_dir: str) -> DataFrame:
