@@ -12,6 +12,7 @@ from lendwise.llm.line_dedup import drop_repeated_lines
 from lendwise.llm.mixing import mix_sources
 from lendwise.llm.near_dedup import near_duplicate_groups
 from lendwise.llm.quality import score_quality
+from lendwise.llm.repeated_text import remove_repeated_text
 from lendwise.llm.toxicity import score_toxicity
 from lendwise.llm.url_rules import judge_urls
 
@@ -62,6 +63,12 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixed.select("doc_id", "size", "source_size", "target", "taken", "source")
 
 
+def documents_without_repeated_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document earlier ones already have, and a digest of the rest."""
+    found = remove_repeated_text(_table(spark, data_dir, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")
+
+
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that hold benchmark items, and which."""
     found = benchmark_overlaps(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
