@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lendwise.llm.rows import stored
+
 FAN_IN = 16
 ROUNDS = 2
 
@@ -33,8 +35,9 @@ def duplicate_groups(docs: DataFrame, fan_in: int = FAN_IN, rounds: int = ROUNDS
         runs = (runs.withColumn("run", F.floor(F.col("run") / fan_in))
                 .groupBy("run", "digest", "n_bytes")
                 .agg(F.max("doc_id").alias("doc_id"), F.sum("copies").alias("copies")))
-    groups = (runs.groupBy("digest", "n_bytes")
-              .agg(F.max("doc_id").alias("keep_id"), F.sum("copies").alias("group_size")))
+    # stored, so that the join below shuffles both sides and a very large group can be split
+    groups = stored(runs.groupBy("digest", "n_bytes")
+                    .agg(F.max("doc_id").alias("keep_id"), F.sum("copies").alias("group_size")))
 
     first = F.col("copy") == 1
     return (per_id.join(groups, ["digest", "n_bytes"])
