@@ -33,9 +33,35 @@ from lendwise.llm.suffix_sort import Suffixes
 SPAN = 50
 ANCHOR = 16
 OFFSETS = SPAN - ANCHOR + 1
+BATCH = 10_000
 NO_ID = np.iinfo(np.int64).max
 
 
+def _anchor_hash(prefix: np.ndarray, at: np.ndarray) -> np.ndarray:
+    return range_hash(prefix, at, at + ANCHOR)
+
+
+def _content_hash(prefix: np.ndarray, starts: np.ndarray, at: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Equal for equal stretches with the anchor at the same place."""
+    return mix(range_hash(prefix, starts, ends) + (at - starts).astype(np.uint64))
+
+
+def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """starts[0], starts[0] + 1, ... for sizes[0] places, then the same for the others."""
+    ends = np.cumsum(sizes, dtype=np.int64)
+    total = int(ends[-1]) if len(ends) else 0
+    kind = np.int32 if max(total, int(starts.max(initial=0)) + int(sizes.max(initial=0))) < 2**31 else np.int64
+    return np.repeat((starts - ends + sizes).astype(kind), sizes) + np.arange(total, dtype=kind)
+
+
+def _packed(values: np.ndarray) -> bytes:
+    return pa.compress(values.tobytes(), "zstd", asbytes=True)
+
+
+def _unpacked(packed: bytes, n: int, dtype: str) -> np.ndarray:
+    return np.frombuffer(pa.decompress(packed, n * np.dtype(dtype).itemsize, "zstd", asbytes=True), dtype)
+
+
 class Stretches:
     """Those of several texts: `text`, `starts`, `ends` and place `at` of the anchor,
     hash `anchors` of the anchor and `contents` of the whole stretch."""
@@ -65,8 +91,8 @@ class Stretches:
         self.at, self.starts = at[new], strings[new]
         self.ends = strings[np.append(new[1:], len(strings)) - 1] + SPAN
         self.text = np.searchsorted(text_offsets, self.starts, side="right") - 1
-        self.anchors = range_hash(prefix, self.at, self.at + ANCHOR)
-        self.contents = mix(range_hash(prefix, self.starts, self.ends) + (self.at - self.starts).astype(np.uint64))
+        self.anchors = _anchor_hash(prefix, self.at)
+        self.contents = _content_hash(prefix, self.starts, self.at, self.ends)
 
 
 def _slices(table: pa.Table):
@@ -171,9 +197,8 @@ def remove_repeated_text(docs: DataFrame) -> DataFrame:
             _, first, _ = _smallest(ids[s.text[keep]], s.contents[keep])
             keep = keep[first]
             sizes = s.ends[keep] - s.starts[keep]
-            step = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
             found.append((s.anchors[keep], s.contents[keep], ids[s.text[keep]], s.at[keep] - s.starts[keep], sizes,
-                          data[np.repeat(s.starts[keep], sizes) + step]))
+                          data[_ranges(s.starts[keep], sizes)]))
         if not found:
             return empty_stretches
         anchors, contents, ids, left, sizes, data = (np.concatenate(x) for x in zip(*found, strict=True))
@@ -183,22 +208,33 @@ def remove_repeated_text(docs: DataFrame) -> DataFrame:
         rows = {name: [] for name in empty_stretches.column_names}
         for part, (a, b) in enumerate(zip(bounds, bounds[1:], strict=False)):
             k = first[order[a:b]]
-            step = np.arange(sizes[k].sum()) - np.repeat(np.cumsum(sizes[k]) - sizes[k], sizes[k])
-            values = (part, table["shelf"][0].as_py(), anchors[k], contents[k], ids[k], left[k].astype("u1"), sizes[k].astype("u1"),
-                      data[np.repeat(begins[k], sizes[k]) + step])
+            values = (part, table["shelf"][0].as_py(), len(k), int(sizes[k].sum()), _packed(ids[k]), left[k].astype("u1").tobytes(),
+                      sizes[k].astype("u1").tobytes(), _packed(data[_ranges(begins[k], sizes[k])]))
             for name, value in zip(rows, values, strict=True):
-                rows[name].append(value.tobytes() if isinstance(value, np.ndarray) else value)
+                rows[name].append(value)
         return pa.table(rows, schema=empty_stretches.schema)
 
     def compare(table: pa.Table) -> pa.Table:
-        anchors, contents, ids = _joined(table, "anchors", "u8"), _joined(table, "contents", "u8"), _joined(table, "ids", "i8")
-        left, sizes, data = _joined(table, "lefts", "u1").astype("i8"), _joined(table, "sizes", "u1").astype("i8"), _joined(table, "data", "u1")
+        sent = []
+        for row in table.select(["n", "bytes", "ids", "lefts", "sizes", "data"]).to_pylist():
+            ids, data = _unpacked(row["ids"], row["n"], "i8"), _unpacked(row["data"], row["bytes"], "u1")
+            left, sizes = (np.frombuffer(row[name], "u1").astype("i8") for name in ("lefts", "sizes"))
+            starts, prefix = np.cumsum(sizes) - sizes, prefix_hash(byte_codes(data))
+            sent.append((_anchor_hash(prefix, starts + left), _content_hash(prefix, starts, starts + left, starts + sizes), ids, left, sizes, data))
+        anchors, contents, ids, left, sizes, data = (np.concatenate(x) for x in zip(*sent, strict=True))
         starts = np.cumsum(sizes) - sizes
         known, first, _ = _smallest(ids, contents)
         order = np.argsort(anchors[first], kind="stable")
-        k = first[order]
+        in_order = anchors[first[order]]
         least = np.empty((len(first), OFFSETS), dtype=np.int64)
-        least[order] = equal_strings(data, starts[k], starts[k] + left[k], starts[k] + sizes[k], anchors[k], ids[k])
+        low = 0
+        while low < len(order):  # some thousand at a time, all stretches of an anchor together
+            high = int(np.searchsorted(in_order, in_order[min(low + BATCH, len(order)) - 1], side="right"))
+            some = order[low:high]
+            k = first[some]
+            begin = np.cumsum(sizes[k]) - sizes[k]
+            least[some] = equal_strings(data[_ranges(starts[k], sizes[k])], begin, begin + left[k], begin + sizes[k], anchors[k], ids[k])
+            low = high
         # runs of neighbouring strings with the same smallest id, from the first string of the stretch on
         least = least[:, ::-1]
         run = least != NO_ID
@@ -214,10 +250,9 @@ def remove_repeated_text(docs: DataFrame) -> DataFrame:
         runs = np.zeros(len(stretch), dtype=RUN)
         runs["contents"], runs["id"], runs["low"], runs["high"] = known[stretch], least[stretch, low], low - base, high - base
         out = []
-        for x in table["contents"]:
-            place = np.searchsorted(known, np.frombuffer(x.as_buffer(), "u8"))
-            n = count[place]
-            out.append(runs[np.repeat(begin[place], n) + np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)].tobytes())
+        for _, asked, *_ in sent:
+            place = np.searchsorted(known, asked)
+            out.append(runs[_ranges(begin[place], count[place])].tobytes())
         return pa.table({"shelf": table["shelf"], "runs": pa.array(out, pa.binary())})
 
     def remove(table: pa.Table, answers: pa.Table) -> pa.Table:
@@ -228,7 +263,7 @@ def remove_repeated_text(docs: DataFrame) -> DataFrame:
             begin = np.searchsorted(keys, s.contents, side="left")
             n = np.searchsorted(keys, s.contents, side="right") - begin
             stretch = np.repeat(np.arange(len(n)), n)
-            mine = runs[np.repeat(begin, n) + np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)]
+            mine = runs[_ranges(begin, n)]
             earlier = mine["id"] < ids[s.text[stretch]]
             starts = s.starts[stretch][earlier]
             change = np.zeros(len(data) + 1, dtype=np.int64)
@@ -250,7 +285,7 @@ def remove_repeated_text(docs: DataFrame) -> DataFrame:
     sent = (texts.groupBy("shelf").applyInArrow(send_anchors, "part int, shelf int, anchors binary, several binary")
             .groupBy("part").applyInArrow(find_shared, "shelf int, anchors binary"))
     stretches = texts.groupBy("shelf").cogroup(sent.groupBy("shelf")).applyInArrow(
-        send_stretches, "part int, shelf int, anchors binary, contents binary, ids binary, lefts binary, sizes binary, data binary")
+        send_stretches, "part int, shelf int, n long, bytes long, ids binary, lefts binary, sizes binary, data binary")
     found = stretches.groupBy("part").applyInArrow(compare, "shelf int, runs binary")
     return texts.groupBy("shelf").cogroup(found.groupBy("shelf")).applyInArrow(
         remove, "row_key long, doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, text string")
@@ -259,5 +294,5 @@ def remove_repeated_text(docs: DataFrame) -> DataFrame:
 RUN = np.dtype([("contents", "u8"), ("id", "i8"), ("low", "u1"), ("high", "u1")])
 """Strings low to high of a stretch, of which the document with this id is the first to have each."""
 
-empty_stretches = pa.schema([("part", pa.int32()), ("shelf", pa.int32())] + [
-    (name, pa.binary()) for name in ("anchors", "contents", "ids", "lefts", "sizes", "data")]).empty_table()
+empty_stretches = pa.schema([("part", pa.int32()), ("shelf", pa.int32()), ("n", pa.int64()), ("bytes", pa.int64())] + [
+    (name, pa.binary()) for name in ("ids", "lefts", "sizes", "data")]).empty_table()
