@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from lendwise.llm.arrow_text import WHITESPACE, Words, mix, text_slices
 from lendwise.llm.graph import components
-from lendwise.llm.rows import row_key, stored
+from lendwise.llm.rows import row_key, sent_if_small, stored
 
 BANDS, ROWS = 24, 4
 BATCH = 24
@@ -166,7 +166,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     blocks = members.groupBy("component").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int")
     dealt = stored(members.join(blocks, "component").select("row_key", "set_id", "component", "blocks", own.alias("own")))
-    tasks = (texts.select("row_key", "text").join(dealt, "row_key").dropDuplicates(["row_key"])
+    tasks = (texts.select("row_key", "text").join(sent_if_small(dealt), "row_key").dropDuplicates(["row_key"])
              .withColumn("other", F.explode(F.expr(
                  "if(blocks = 1, array(0), filter(sequence(0, blocks - 1), x -> x != own))")))
              .withColumn("low", F.least("own", "other")).withColumn("high", F.greatest("own", "other")))
