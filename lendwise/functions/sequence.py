@@ -30,6 +30,7 @@ def number_in_order(
     previous_cols: Sequence[str] = (),
     number_col: str = "row_number",
     slices: int | None = None,
+    number_type: str = "int",
 ) -> DataFrame:
     """Add `number_col` (1, 2, ... within each group, following `order_cols`)
     and `previous_<c>` (the value of `c` on the previous row of the group) for
@@ -73,7 +74,7 @@ def number_in_order(
     joined = local.alias("_l").join(s, cond, "inner")
 
     out_cols = [F.col(f"_l.{c}") for c in df.columns]
-    out_cols.append((F.col("_s._offset") + F.col("_l._local")).cast("int").alias(number_col))
+    out_cols.append((F.col("_s._offset") + F.col("_l._local")).cast(number_type).alias(number_col))
     for c in previous_cols:
         out_cols.append(
             F.when(F.col("_l._local") > 1, F.col(f"_l._lag_{c}"))
@@ -85,5 +86,5 @@ def number_in_order(
 def dense_ids(df: DataFrame, order_cols: Sequence[str], start: int, id_col: str) -> DataFrame:
     """Number all rows start, start + 1, ... in `order_cols` order, without a
     single-task global window."""
-    numbered = number_in_order(df, order_cols, number_col="_n")
+    numbered = number_in_order(df, order_cols, number_col="_n", number_type="long")
     return numbered.withColumn(id_col, (F.col("_n").cast("long") + F.lit(start - 1)).cast("long")).drop("_n")

@@ -76,15 +76,16 @@ def _self_valid(req: DataFrame, issued: DataFrame, members: DataFrame, employees
     return r.select(*req.columns, valid.alias("_valid"))
 
 
-def _winners(candidates: DataFrame, max_rounds: int) -> tuple[DataFrame, int]:
+def _winners(candidates: DataFrame) -> tuple[DataFrame, int]:
     """The requests lent in one-by-one order among `candidates` (request_seq,
-    isbn, issued_id), each of which is valid on its own for an available book."""
+    isbn, issued_id), each of which is valid on its own for an available book.
+    Every round settles the first request that remains, so the rounds end."""
     spark = candidates.sparkSession
     ensure_checkpoint_dir(spark)
     remaining = candidates.select("request_seq", "isbn", "issued_id").checkpoint()
     won: DataFrame | None = None
     rounds = 0
-    while rounds < max_rounds:
+    while True:
         rounds += 1
         by_isbn = remaining.groupBy("isbn").agg(F.min("request_seq").alias("_first_for_isbn"))
         by_id = remaining.groupBy("issued_id").agg(F.min("request_seq").alias("_first_for_id"))
@@ -101,8 +102,6 @@ def _winners(candidates: DataFrame, max_rounds: int) -> tuple[DataFrame, int]:
                      .checkpoint())
         if remaining.isEmpty():
             break
-    else:
-        raise RuntimeError(f"checkout did not settle within {max_rounds} rounds")
     if won is None:
         won = candidates.select("request_seq", "isbn", "issued_id").limit(0)
     return won, rounds
@@ -114,7 +113,6 @@ def decide_requests(
     issued: DataFrame,
     members: DataFrame,
     employees: DataFrame,
-    max_rounds: int = 1000,
 ) -> tuple[DataFrame, DataFrame, int]:
     """(outcomes, winners with their book title, rounds) for a batch of requests."""
     dup = requests.groupBy("request_seq").count().where("count > 1").limit(1)
@@ -126,7 +124,7 @@ def decide_requests(
     r = r.join(avail, r["isbn"] == avail["_avail_isbn"], "left").withColumn(
         "_available", F.col("_avail_isbn").isNotNull())
     r = r.checkpoint()
-    winners, rounds = _winners(r.where(F.col("_available") & F.col("_valid")), max_rounds)
+    winners, rounds = _winners(r.where(F.col("_available") & F.col("_valid")))
     first_win = winners.select(F.col("isbn").alias("_won_isbn"), F.col("request_seq").alias("_won_seq"))
     w_ids = winners.select(F.col("request_seq").alias("_w_seq"))
     decided = (r.join(w_ids, r["request_seq"] == w_ids["_w_seq"], "left")

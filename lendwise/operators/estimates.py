@@ -72,8 +72,8 @@ def popular_books(issued: DataFrame, share: float = 0.0001) -> DataFrame:
 def sample_loans_by_branch(issued: DataFrame, employees: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
     """Every loan row kept independently with probability `fraction`, plus its branch.
 
-    The draw happens on the scan (a Bernoulli sampler per partition, seeded),
-    before the branch lookup, so only sampled rows are joined.  The same
-    seed over the same files gives the same sample."""
-    sampled = issued.sample(withReplacement=False, fraction=fraction, seed=seed)
-    return with_loan_branch(sampled, employees)
+    The draw hashes the seed with each row's file name and place in the file, so the
+    same seed over the same files gives the same sample however the scan is split.
+    `issued` must therefore be read from files.  Only sampled rows are joined."""
+    draw = F.pmod(F.xxhash64(F.lit(seed), "_metadata.file_name", "_metadata.row_index"), F.lit(1 << 32))
+    return with_loan_branch(issued.where(draw < F.lit(int(fraction * (1 << 32)))), employees)

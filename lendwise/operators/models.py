@@ -48,33 +48,32 @@ def loan_facts(issued: DataFrame, returns: DataFrame) -> DataFrame:
             .withColumn("_has_return", F.coalesce("_has_return", F.lit(False))))
 
 
-def _history(labelled: DataFrame, key: str, last_month: int, prefix: str) -> DataFrame:
+def _history(labelled: DataFrame, facts: DataFrame, key: str, prefix: str) -> DataFrame:
     """(key, month, {prefix}_n, {prefix}_late): returned and late loans of the
-    key in all months before `month`, for every month of the calendar in which
-    the key has any history."""
+    key in all months before `month`, for the months in which it has loans."""
     events = (labelled.where(F.col(key).isNotNull())
-              .groupBy(key, _month_index("r").alias("_m"))
-              .agg(F.count(F.lit(1)).alias("_n"), F.count_if("label_late").alias("_late")))
-    start = events.groupBy(key).agg(F.min("_m").alias("_from"))
-    calendar = start.select(key, F.explode(F.sequence(F.col("_from"), F.lit(last_month + 1))).alias("month"))
-    dense = (calendar.join(events.withColumnRenamed("_m", "month"), [key, "month"], "left")
-             .fillna(0, subset=["_n", "_late"]))
+              .select(key, _month_index("r").alias("month"), F.lit(1).alias("_n"), F.col("label_late").cast("int").alias("_late")))
+    asked = facts.where(F.col(key).isNotNull()).select(key, "month", F.lit(0).alias("_n"), F.lit(0).alias("_late"))
+    monthly = events.unionByName(asked).groupBy(key, "month").agg(F.sum("_n").alias("_n"), F.sum("_late").alias("_late"))
     before = Window.partitionBy(key).orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
-    return dense.select(
+    return monthly.select(
         key, "month",
         F.coalesce(F.sum("_n").over(before), F.lit(0)).alias(f"{prefix}_n"),
         F.coalesce(F.sum("_late").over(before), F.lit(0)).alias(f"{prefix}_late"))
 
 
-def risk_features(facts: DataFrame, members: DataFrame, labelled: DataFrame, prior: float) -> DataFrame:
-    last_month = int(facts.agg(F.max(_month_index("d"))).first()[0] or 0)
+def risk_features(facts: DataFrame, members: DataFrame, labelled: DataFrame) -> DataFrame:
     out = facts.withColumn("month", _month_index("d"))
+    # The late rate of all loans returned in earlier months: one row per month.
+    everyone = _history(labelled.withColumn("_all", F.lit(1)), out.withColumn("_all", F.lit(1)), "_all", "all")
+    out = out.join(everyone.select("month", F.coalesce(F.try_divide("all_late", "all_n"), F.lit(0.0)).alias("_prior")), "month", "left")
+    prior = F.coalesce("_prior", F.lit(0.0))
     for key, prefix in (("issued_member_id", "mem"), ("issued_book_isbn", "book"), ("issued_emp_id", "emp")):
-        hist = _history(labelled, key, last_month, prefix)
+        hist = _history(labelled, out, key, prefix)
         out = out.join(hist, [key, "month"], "left")
         n, late = F.coalesce(F.col(f"{prefix}_n"), F.lit(0)), F.coalesce(F.col(f"{prefix}_late"), F.lit(0))
         # Smoothed late rate: the prior counts as five earlier returns.
-        out = (out.withColumn(f"{prefix}_rate", (late + F.lit(5 * prior)) / (n + F.lit(5.0)))
+        out = (out.withColumn(f"{prefix}_rate", (late + F.lit(5) * prior) / (n + F.lit(5.0)))
                .withColumn(f"{prefix}_log_n", F.log1p(n.cast("double"))))
     m = members.select(F.col("member_id").alias("_mid"), "reg_date").dropDuplicates(["_mid"])
     out = out.join(m, out["issued_member_id"] == m["_mid"], "left")
@@ -104,16 +103,15 @@ def overdue_risk(
     facts = loan_facts(issued, returns)
     labelled = (facts.where(F.col("d").isNotNull() & F.col("r").isNotNull())
                 .withColumn("label_late", F.datediff("r", "d") > F.lit(late_after_days)))
-    train_rows = labelled.where(F.col("d") < F.lit(cut))
-    prior = train_rows.agg(F.avg(F.col("label_late").cast("double"))).first()[0] or 0.0
-    feats = risk_features(facts, members, labelled, prior)
+    feats = risk_features(facts, members, labelled)
     feats = feats.join(labelled.select("issued_id", "label_late"), "issued_id", "left")
     # The features feed several fitting passes and the scoring; compute them
     # once and cut the lineage so a lost executor does not redo the joins.
     ensure_checkpoint_dir(feats.sparkSession)
     feats = feats.select("issued_id", "d", "_has_return", "label_late", "season", "weekday", *FEATURES).checkpoint()
 
-    encoder = OneHotEncoder(inputCols=["season", "weekday"], outputCols=["season_vec", "weekday_vec"])
+    encoder = OneHotEncoder(inputCols=["season", "weekday"], outputCols=["season_vec", "weekday_vec"],
+                            handleInvalid="keep")
     assembler = VectorAssembler(inputCols=FEATURES + ["season_vec", "weekday_vec"], outputCol="raw",
                                 handleInvalid="keep")
     scaler = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True)
@@ -128,8 +126,12 @@ def overdue_risk(
             .select("issued_id", vector_to_array("probability")[1].alias("late_probability")))
 
 
+TASTE_GROUPS = 24
+"""Groups of members with similar taste, whatever their number."""
+
+
 def book_recommendations(
-    issued: DataFrame, books: DataFrame, members: DataFrame, k: int = 10, clusters: int | None = None,
+    issued: DataFrame, books: DataFrame, members: DataFrame, k: int = 10, clusters: int = TASTE_GROUPS,
     rank: int = 16, seed: int = 7,
 ) -> DataFrame:
     """Up to `k` unread books per member, the most borrowed among members with
@@ -166,16 +168,14 @@ def book_recommendations(
               maxIter=10, regParam=0.05, alpha=10.0, seed=seed)
     tastes = (als.fit(ratings).userFactors
               .select(F.col("id").alias("user"), array_to_vector("features").alias("taste")))
-    n_members = tastes.count()
-    n_groups = clusters or max(2, min(1000, round((n_members / 20) ** 0.5)))
-    groups = (KMeans(k=n_groups, seed=seed, featuresCol="taste", predictionCol="group").fit(tastes)
+    groups = (KMeans(k=clusters, seed=seed, featuresCol="taste", predictionCol="group").fit(tastes)
               .transform(tastes).select("user", "group"))
 
     in_group = ratings.join(groups, "user")
     ranking = (in_group.groupBy("group", "item")
                .agg(F.count(F.lit(1)).alias("borrowers"), F.sum("times").alias("loans"))
-               .withColumn("slot", F.row_number().over(
-                   Window.partitionBy("group").orderBy(F.col("borrowers").desc(), F.col("loans").desc(), "item"))))
+               .withColumns({"_borrowers": -F.col("borrowers"), "_loans": -F.col("loans")}))
+    ranking = number_in_order(ranking, ["_borrowers", "_loans", "item"], ["group"], number_col="slot").drop("_borrowers", "_loans")
     read_counts = ratings.groupBy("user").agg(F.count(F.lit(1)).alias("read"))
     slots = (groups.join(read_counts, "user")
              .select("user", "group", F.explode(F.sequence(F.lit(1), F.col("read") + F.lit(k))).alias("slot")))
@@ -195,6 +195,13 @@ def book_recommendations(
                     F.col("borrowers").cast("double").alias("score")))
 
 
+def _null_safe(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    """A left join on `keys` in which null equals null."""
+    right = right.withColumnsRenamed({k: f"_right_{k}" for k in keys})
+    on = [left[k].eqNullSafe(right[f"_right_{k}"]) for k in keys]
+    return left.join(right, on, "left").drop(*[f"_right_{k}" for k in keys])
+
+
 def loan_demand_forecast(issued: DataFrame, employees: DataFrame, horizon: int = 14, weeks: int = 8) -> DataFrame:
     """Daily loans per branch for the `horizon` days after the last issue date.
 
@@ -212,17 +219,17 @@ def loan_demand_forecast(issued: DataFrame, employees: DataFrame, horizon: int =
     first_day = last_day - _dt.timedelta(days=7 * weeks - 1)
     branches = daily.select("branch_id").distinct()
     calendar = branches.select("branch_id", F.explode(F.sequence(F.lit(first_day), F.lit(last_day))).alias("day"))
-    window = (calendar.join(daily, ["branch_id", "day"], "left").fillna(0, subset=["loans"])
+    window = (_null_safe(calendar, daily, ["branch_id", "day"]).fillna(0, subset=["loans"])
               .withColumn("weekday", F.dayofweek("day")))
     recent_start = last_day - _dt.timedelta(days=27)
     level = (window.groupBy("branch_id")
-             .agg((F.sum(F.when(F.col("day") >= F.lit(recent_start), F.col("loans"))) /
-                   (F.sum("loans") / F.lit(weeks / 4.0))).alias("_level")))
+             .agg(F.try_divide(F.sum(F.when(F.col("day") >= F.lit(recent_start), F.col("loans"))),
+                               F.sum("loans") / F.lit(weeks / 4.0)).alias("_level")))
     by_weekday = window.groupBy("branch_id", "weekday").agg(F.avg("loans").alias("_base"))
     future = branches.select("branch_id", F.explode(F.sequence(F.lit(last_day + _dt.timedelta(days=1)),
                                                                F.lit(last_day + _dt.timedelta(days=horizon))))
                              .alias("day")).withColumn("weekday", F.dayofweek("day"))
-    return (future.join(by_weekday, ["branch_id", "weekday"], "left").join(level, "branch_id", "left")
+    return (_null_safe(_null_safe(future, by_weekday, ["branch_id", "weekday"]), level, ["branch_id"])
             .select("branch_id", "day",
                     (F.coalesce("_base", F.lit(0.0)) * F.coalesce("_level", F.lit(1.0))).cast("double")
                     .alias("forecast_loans")))

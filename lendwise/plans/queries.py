@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lendwise.operators import analytics, checks, estimates, models, reports
 from lendwise.schema import CIRCULATION, SPECS
@@ -87,7 +88,8 @@ def busy_employees(spark: SparkSession, data_dir: str) -> DataFrame:
 def book_issued_count(spark: SparkSession, data_dir: str) -> DataFrame:
     lib = _lib(spark, data_dir)
     store = TableStore.for_data(spark, data_dir)
-    return store.save_snapshot(reports.book_issued_count(lib.books, lib.issued_status), "book_issued_count")
+    stored = store.save_snapshot(reports.book_issued_count(lib.books, lib.issued_status), "book_issued_count")
+    return stored.orderBy(F.desc("book_count"))  # files keep no order
 
 
 def lookup_loans_by_key(spark: SparkSession, data_dir: str) -> DataFrame:

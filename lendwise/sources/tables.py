@@ -5,23 +5,22 @@ Parquet files (one `<name>.parquet` per table).  Every read applies the
 declared schema from `lendwise.schema`, so a file whose types drift fails
 loudly instead of being silently re-inferred.
 
-`TableStore` is where jobs put what they produce.  A table is a folder of
-versions; a job writes every table it changes into a new version folder and
-only then appends one commit record naming all of them.  Readers follow the
-latest commit, so a job that changes two tables (a checkout changes loans and
-books) switches both together, and a job that fails half way leaves the
-previous versions in place.  Versions are named by the caller from the job's
-inputs and parameters, so a rerun after a stop rewrites the same folders and
-changes nothing that was already committed.
+`TableStore` is where jobs put what they produce.  Every run writes its tables
+into new folders and only then adds one commit record that names them all.
+Readers follow the latest record, so a job that changes two tables (a checkout
+changes loans and books) switches both together, and a job that fails half way,
+first run or rerun, leaves everything readable as it was.  Records lie in folders
+of their own, so jobs that commit at the same time don't touch each other's files.
 """
 
 from __future__ import annotations
 
-import datetime as _dt
 import hashlib
 import os
+import uuid
 from collections.abc import Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -70,28 +69,25 @@ class Library:
             self._tables[name] = read_table(self.spark, self.data_dir, name)
         return self._tables[name]
 
-    def with_tables(self, **tables: DataFrame) -> "Library":
-        """A copy of this library in which some tables are replaced."""
-        merged = dict(self._tables)
-        merged.update(tables)
-        return Library(self.spark, self.data_dir, merged)
-
     def __getattr__(self, name: str) -> DataFrame:
         if name in SPECS:
             return self.table(name)
         raise AttributeError(name)
 
 
-# The version recorded when a table is dropped.
-DROPPED = "dropped"
-
 _COMMIT_SCHEMA = T.StructType([
-    T.StructField("committed_at", T.TimestampType(), False),
-    T.StructField("version", T.StringType(), False),
+    T.StructField("number", T.LongType(), False),
+    T.StructField("version", T.StringType()),
     T.StructField("table_name", T.StringType(), False),
+    T.StructField("folder", T.StringType()),
 ])
 
 
+def path_missing(error: AnalysisException) -> bool:
+    """Whether a read failed because nothing has been written there yet."""
+    return error.getCondition() == "PATH_NOT_FOUND"
+
+
 class TableStore:
     """Versioned output tables under one root folder (see the module docstring)."""
 
@@ -108,6 +104,8 @@ class TableStore:
         inputs never share outputs or stream checkpoints.
         """
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        if not spark.sparkContext.master.startswith("local") and warehouse == f"file:{os.getcwd()}/spark-warehouse":
+            raise RuntimeError("set spark.sql.warehouse.dir to a shared folder for this cluster")
         normalized = data_dir.rstrip("/")
         if "://" not in normalized:
             normalized = os.path.abspath(normalized)
@@ -115,41 +113,29 @@ class TableStore:
         tag = hashlib.sha1(normalized.encode("utf-8")).hexdigest()[:10]
         return cls(spark, f"{warehouse.rstrip('/')}/lendwise/{dataset}-{tag}")
 
-    def version_path(self, name: str, version: str) -> str:
-        return f"{self.root}/{name}/version={version}"
-
     def _commit_log(self) -> str:
         return f"{self.root}/_commits"
 
-    def write_unpublished(self, tables: Mapping[str, DataFrame], version: str,
-                          partition_by: Mapping[str, list[str]] | None = None, part: str | None = None) -> None:
-        """Write tables as `version` without committing them yet.
-
-        With `part`, each table goes to its own sub-folder `part=<part>` of
-        the version, so a version can be built up by several writes (a reader
-        of the version sees the union of its parts)."""
-        partition_by = partition_by or {}
+    def write_unpublished(self, tables: Mapping[str, DataFrame],
+                          partition_by: Mapping[str, list[str]] | None = None) -> dict[str, str]:
+        """Write tables into new folders; returns these, for `commit`."""
+        folders = {}
         for name, df in tables.items():
-            path = self.version_path(name, version)
-            if part is not None:
-                path = f"{path}/part={part}"
-            writer = df.write.mode("overwrite")
-            if partition_by.get(name):
-                writer = writer.partitionBy(*partition_by[name])
-            writer.parquet(path)
-
-    def commit(self, names, version: str) -> None:
-        """Make `version` the current version of every table in `names`, in one record."""
-        now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
-        rows = [(now, version, name) for name in names]
+            folders[name] = f"{name}/{uuid.uuid4().hex}"
+            df.write.partitionBy(*(partition_by or {}).get(name, [])).parquet(f"{self.root}/{folders[name]}")
+        return folders
+
+    def commit(self, folders: Mapping[str, str | None], version: str | None) -> None:
+        """Make these folders the current ones of their tables, in one record."""
+        last = self._commits().agg(F.max("number")).first()[0] or 0
+        rows = [(last + 1, version, name, folder) for name, folder in folders.items()]
         (self.spark.createDataFrame(rows, _COMMIT_SCHEMA)
-         .coalesce(1).write.mode("append").parquet(self._commit_log()))
+         .coalesce(1).write.parquet(f"{self._commit_log()}/id={uuid.uuid4().hex}"))
 
     def write(self, tables: Mapping[str, DataFrame], version: str,
               partition_by: Mapping[str, list[str]] | None = None) -> None:
         """Write all `tables` as `version`, then commit them together."""
-        self.write_unpublished(tables, version, partition_by)
-        self.commit(list(tables), version)
+        self.commit(self.write_unpublished(tables, partition_by), version)
 
     def create(self, spec: TableSpec) -> DataFrame:
         """Create an empty table with its declared schema, replacing any current version."""
@@ -158,28 +144,42 @@ class TableStore:
     def drop(self, name: str) -> None:
         """Drop a table: record that it has no current version.  Its files stay
         where they are, so a drop never deletes data that a reader may hold."""
-        self.commit([name], DROPPED)
+        self.commit({name: None}, None)
 
-    def current_version(self, name: str) -> str | None:
+    def _commits(self) -> DataFrame:
+        schema = T.StructType([*_COMMIT_SCHEMA.fields, T.StructField("id", T.StringType())])
         try:
-            log = self.spark.read.schema(_COMMIT_SCHEMA).parquet(self._commit_log())
-        except Exception:
-            return None
-        row = (log.where(F.col("table_name") == name)
-               .agg(F.max_by("version", "committed_at").alias("v")).first())
-        if row is None or row["v"] == DROPPED:
-            return None
-        return row["v"]
+            return self.spark.read.schema(schema).parquet(self._commit_log())
+        except AnalysisException as error:
+            if not path_missing(error):
+                raise
+            return self.spark.createDataFrame([], schema)
+
+    def _latest(self, name: str, version: str | None = None):
+        """version and folder of the last commit of a table (with that version, if given).
+        Commits made at the same time share a number; their ids put them in one order."""
+        commits = self._commits().where(F.col("table_name") == name)
+        if version is not None:
+            commits = commits.where(F.col("version") == version)
+        return commits.orderBy(F.desc("number"), F.desc("id")).select("version", "folder").first()
+
+    def current_version(self, name: str) -> str | None:
+        row = self._latest(name)
+        return row and row["version"]
 
     def has(self, name: str) -> bool:
         return self.current_version(name) is not None
 
     def read(self, name: str, version: str | None = None) -> DataFrame:
-        """The committed (or the given) version of a table."""
-        version = version or self.current_version(name)
-        if version is None:
+        """The current table, or the last one committed as `version`."""
+        row = self._latest(name, version)
+        if row is None or row["folder"] is None:
             raise FileNotFoundError(f"no committed version of table {name!r} under {self.root}")
-        df = self.spark.read.parquet(self.version_path(name, version))
+        return self.read_folder(name, row["folder"])
+
+    def read_folder(self, name: str, folder: str) -> DataFrame:
+        """A table from a folder that `write_unpublished` returned."""
+        df = self.spark.read.parquet(f"{self.root}/{folder}")
         if name in SPECS:
             spec = SPECS[name]
             if set(spec.columns) <= set(df.columns):

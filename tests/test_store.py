@@ -3,11 +3,12 @@
 import datetime as dt
 import os
 import shutil
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from lendwise.operators.fines import apply_late_fines
-from lendwise.plans import jobs
+from lendwise.plans import jobs, streams
 from lendwise.schema import FINES, ISSUED_STATUS, RETURN_STATUS
 from lendwise.sources.tables import TableStore
 
@@ -47,3 +48,31 @@ def test_rerunning_checkout_job_gives_the_same_tables(spark, data_root, scratch)
     assert _rows(store.read("books")) == books_first
     issued = [r for r in first if r[3] == "issued"]
     assert len(loans_first) == spark.read.parquet(os.path.join(folder, "issued_status.parquet")).count() + len(issued)
+
+
+def test_commits_made_at_the_same_time_all_appear(spark, scratch):
+    store = TableStore(spark, os.path.join(scratch, "store-parallel"))
+    rows = spark.createDataFrame([(1,)], "a int")
+    with ThreadPoolExecutor(8) as pool:
+        list(pool.map(lambda k: store.write({f"t{k}": rows}, "v"), range(40)))
+    assert all(store.has(f"t{k}") for k in range(40))
+
+
+def test_failed_rerun_leaves_the_live_version_readable(spark, scratch):
+    store = TableStore(spark, os.path.join(scratch, "store-rerun"))
+    store.write({"t": spark.createDataFrame([(1,)], "a int")}, "daily")
+    with pytest.raises(Exception):
+        store.write({"t": spark.range(5).selectExpr("cast(raise_error('stop') as int) as a")}, "daily")
+    assert _rows(store.read("t", "daily")) == [(1,)]
+    store.write({"t": spark.createDataFrame([(2,)], "a int")}, "daily")
+    assert _rows(store.read("t")) == [(2,)]
+
+
+def test_folder_tables_stream_like_single_files(spark, data_root, scratch):
+    folder = os.path.join(scratch, "folder-tables")
+    shutil.copytree(os.path.join(data_root, "sf0.001"), os.path.join(scratch, "file-tables"))
+    shutil.copytree(os.path.join(data_root, "sf0.001"), folder, ignore=shutil.ignore_patterns("issued_status.parquet"))
+    loans = spark.read.parquet(os.path.join(data_root, "sf0.001", "issued_status.parquet"))
+    loans.repartition(3).write.parquet(os.path.join(folder, "issued_status.parquet"))
+    counts = [_rows(streams.stream_daily_loan_counts(spark, os.path.join(scratch, d))) for d in ("file-tables", "folder-tables")]
+    assert counts[0] == counts[1] != []
