@@ -2,9 +2,7 @@
 
 from lendwise.functions.columns import (
     as_date,
-    days_between,
     month_text,
-    null_safe_join_condition,
     open_loans,
     trimmed_length,
     with_loan_branch,
@@ -12,6 +10,6 @@ from lendwise.functions.columns import (
 from lendwise.functions.sequence import dense_ids, number_in_order
 
 __all__ = [
-    "as_date", "days_between", "month_text", "null_safe_join_condition", "open_loans",
+    "as_date", "month_text", "open_loans",
     "trimmed_length", "with_loan_branch", "dense_ids", "number_in_order",
 ]

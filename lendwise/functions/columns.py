@@ -25,12 +25,6 @@ def trimmed_length(col: Column | str) -> Column:
     return F.length(F.rtrim(c))
 
 
-def days_between(later: Column | str, earlier: Column | str) -> Column:
-    """Signed whole days from `earlier` to `later`."""
-    return F.datediff(F.col(later) if isinstance(later, str) else later,
-                      F.col(earlier) if isinstance(earlier, str) else earlier)
-
-
 def month_text(col: Column | str) -> Column:
     """Calendar month of a date, written yyyy-MM."""
     return F.date_format(F.col(col) if isinstance(col, str) else col, "yyyy-MM")
@@ -46,11 +40,3 @@ def with_loan_branch(issued: DataFrame, employees: DataFrame) -> DataFrame:
     emp = employees.select(F.col("emp_id").alias("_emp_id"), F.col("branch_id"))
     return (issued.join(emp, issued["issued_emp_id"] == emp["_emp_id"], "left")
             .select(*[issued[c] for c in issued.columns], emp["branch_id"]))
-
-
-def null_safe_join_condition(left: DataFrame, right: DataFrame, cols: list[str]) -> Column:
-    cond = None
-    for c in cols:
-        term = left[c].eqNullSafe(right[c])
-        cond = term if cond is None else cond & term
-    return cond
