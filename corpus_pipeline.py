@@ -37,14 +37,15 @@ def drop_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near copies, the one with the smallest id, and
     all documents without words."""
-    groups = stored(near_duplicate_groups(docs))
-    chosen = (groups.filter("cluster is not null").groupBy("cluster")
-              .agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")).alias("first")).select("first.row_key"))
-    copies = groups.join(chosen, "row_key").groupBy("row_key").count()
-    once = copies.filter("count = 1").select("row_key").union(groups.filter("cluster is null").select("row_key").distinct())
-    again = copies.filter("count > 1")
-    key = F.col("row_key").alias("key")
-    return rows_with(docs, once.select(key)).union(rows_with(docs, again.select(key)).dropDuplicates(["doc_id", "text"]))
+    groups = stored(near_duplicate_groups(docs)).filter("cluster is not null")
+    chosen = stored(groups.groupBy("cluster").agg(
+        F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")).alias("first")).select("first.row_key"))
+    # the keys that go are far fewer than those that stay
+    copies = groups.join(chosen, "row_key", "left_anti").select(F.col("row_key").alias("key")).distinct()
+    repeated = (groups.join(chosen, "row_key").groupBy(F.col("row_key").alias("key")).count()
+                .filter("count > 1").select("key"))
+    return (rows_with(docs, copies.union(repeated), "left_anti")
+            .union(rows_with(docs, repeated).dropDuplicates(["doc_id", "text"])))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
