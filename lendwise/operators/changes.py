@@ -9,14 +9,16 @@ checks before anything is written.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendwise.functions.columns import as_date, trimmed_length
+from lendwise.operators.checks import CASCADING, delete_blockers
 from lendwise.operators.reports import BOOK_COLUMNS, MEMBER_COLUMNS
-from lendwise.schema import BOOKS, TableSpec
+from lendwise.schema import BOOKS, FOREIGN_KEYS, SPECS, TableSpec
 
 
 @dataclass
@@ -28,14 +30,16 @@ class BookBatch:
     accepted: bool
 
 
-def row_violations(existing: DataFrame, rows: DataFrame, spec: TableSpec) -> DataFrame:
+def row_violations(existing: DataFrame, rows: DataFrame, spec: TableSpec,
+                   parents: Mapping[str, DataFrame] | None = None) -> DataFrame:
     """Rows of an insert batch that break a rule of the table, one row per
     offending batch row with every rule it breaks.
 
     Rules: a null key, a key already in the table, a key held by two or more
     batch rows, a string over its declared limit (trailing spaces do not
-    count), or a null in a required column.  Only the keys of the batch are
-    looked up in the table."""
+    count), a null in a required column, or a value that refers to no row of one
+    of the `parents` (tables by name).  Only the keys of the batch are looked up
+    in the tables."""
     key = spec.key
     arriving = rows.where(F.col(key).isNotNull()).select(key).distinct()
     known = (existing.select(key).join(arriving, key, "left_semi").distinct()
@@ -54,6 +58,13 @@ def row_violations(existing: DataFrame, rows: DataFrame, spec: TableSpec) -> Dat
     for c in spec.required:
         if c != key:
             reasons.append(F.when(F.col(c).isNull(), F.lit(f"null {c}")))
+    for child, col, parent, parent_key in FOREIGN_KEYS:
+        if child == spec.name and parent in (parents or {}):
+            wanted = rows.select(F.col(col).alias(parent_key)).distinct()
+            found = (parents[parent].select(parent_key).join(wanted, parent_key, "left_semi").distinct()
+                     .select(F.col(parent_key).alias(f"_parent_{col}")))
+            a = a.join(found, rows[col] == found[f"_parent_{col}"], "left")
+            reasons.append(F.when(F.col(col).isNotNull() & F.col(f"_parent_{col}").isNull(), F.lit(f"{col} not in {parent}")))
     return (a.withColumn("_reasons", F.filter(F.array(*reasons), lambda r: r.isNotNull()))
             .where(F.size("_reasons") > 0)
             .select(*rows.columns, F.array_join("_reasons", "; ").alias("reason")))
@@ -73,10 +84,12 @@ class Insert:
     accepted: bool
 
 
-def insert_rows(existing: DataFrame, rows: DataFrame, spec: TableSpec) -> Insert:
-    """Append a batch to a table after checking every row, or append nothing."""
-    violations = row_violations(existing, rows, spec)
-    accepted = violations.limit(1).count() == 0
+def insert_rows(existing: DataFrame, rows: DataFrame, spec: TableSpec,
+                parents: Mapping[str, DataFrame] | None = None) -> Insert:
+    """Append a batch to a table after checking every row, or append nothing.
+    References are checked against the tables given in `parents`."""
+    violations = row_violations(existing, rows, spec, parents)
+    accepted = violations.isEmpty()
     result = existing.select(*spec.columns)
     if accepted:
         result = result.unionByName(rows.select(*spec.columns))
@@ -93,12 +106,23 @@ def insert_missing(existing: DataFrame, rows: DataFrame, key: str) -> DataFrame:
     return existing.unionByName(one.select(*cols))
 
 
-def update_rows(df: DataFrame, predicate, values: dict) -> DataFrame:
+def update_rows(df: DataFrame, predicate, values: dict, spec: TableSpec | None = None) -> DataFrame:
     """Set columns on the rows where `predicate` is true; a row where it is
     null or false is left as it is.  `values` maps columns to literals or
-    column expressions (evaluated on the row before the update)."""
+    column expressions (evaluated on the row before the update).  With `spec`, a
+    new value that is too long, or null in a required column, fails the job that
+    writes the table."""
     hit = F.coalesce(predicate, F.lit(False))
-    return df.withColumns({c: F.when(hit, v if isinstance(v, Column) else F.lit(v)).otherwise(F.col(c))
+
+    def checked(c: str, value: Column) -> Column:
+        if spec and c in spec.required:
+            value = F.coalesce(value, F.raise_error(F.lit(f"null {c}")))
+        if spec and c in spec.limits:
+            too_long = trimmed_length(value) > spec.limits[c]
+            value = F.when(too_long, F.raise_error(F.lit(f"{c} longer than {spec.limits[c]}"))).otherwise(value)
+        return value
+
+    return df.withColumns({c: F.when(hit, checked(c, v if isinstance(v, Column) else F.lit(v))).otherwise(F.col(c))
                            for c, v in values.items()})
 
 
@@ -107,6 +131,31 @@ def delete_rows(df: DataFrame, predicate) -> DataFrame:
     return df.where(~F.coalesce(predicate, F.lit(False)))
 
 
+@dataclass
+class Delete:
+    """Outcome of an all-or-nothing delete."""
+
+    tables: dict[str, DataFrame]   # the changed tables by name; none if blocked
+    blockers: DataFrame            # reference, child_value, row_count of rows in the way
+    accepted: bool
+
+
+def delete_referenced_rows(tables: Mapping[str, DataFrame], name: str, predicate) -> Delete:
+    """Delete the rows of one table where `predicate` is true, with the fines of
+    deleted loans, or delete nothing if other rows refer to any of them."""
+    key = SPECS[name].key
+    doomed = tables[name].where(predicate).select(key).distinct()
+    blockers = delete_blockers(tables, name, doomed)
+    if not blockers.isEmpty():
+        return Delete({}, blockers, False)
+    changed = {name: delete_rows(tables[name], predicate)}
+    for child, col, parent, _ in FOREIGN_KEYS:
+        if parent == name and (child, col) in CASCADING:
+            changed[child] = (tables[child].join(doomed.select(F.col(key).alias(col)), col, "left_anti")
+                              .select(*tables[child].columns))
+    return Delete(changed, blockers, True)
+
+
 def apply_fine_defaults(fines: DataFrame, as_of=None) -> DataFrame:
     """Fill the columns a new fine may omit: fine_date with the day of the
     run and is_paid with false.  A column that is present keeps its values,
@@ -121,9 +170,8 @@ def apply_fine_defaults(fines: DataFrame, as_of=None) -> DataFrame:
 
 def insert_new_books(books: DataFrame, arrivals: DataFrame) -> BookBatch:
     """Append every arrival to books, or nothing if any arrival breaks a rule."""
-    result = insert_rows(books, arrivals.select(*BOOK_COLUMNS), BOOKS)
-    violations = arrival_violations(books, arrivals)
-    return BookBatch(result.table, violations, result.accepted)
+    result = insert_rows(books, arrivals, BOOKS)
+    return BookBatch(result.table, result.violations, result.accepted)
 
 
 def insert_missing_books(books: DataFrame, arrivals: DataFrame) -> DataFrame:
@@ -211,12 +259,17 @@ class Deduped:
 
 
 def dedupe_by_key(df: DataFrame, key: str) -> Deduped:
-    """Keep one copy of exact repeats; set aside keys held by differing rows."""
-    distinct_rows = df.distinct()
-    conflicting = (distinct_rows.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-                   .where(F.col("_n") > 1).select(key))
+    """Keep one copy of exact repeats; set aside keys held by differing rows.
+    Rows without a key are never in conflict.
+
+    One aggregation by key finds both: all rows of a key are alike if its least
+    row equals its greatest."""
+    row = F.struct(*df.columns)
+    per_key = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.min(row).alias("_least"), F.max(row).alias("_greatest"))
+    alike = F.col("_least").eqNullSafe(F.col("_greatest"))
+    conflicting = per_key.where(~alike).select(key)
     return Deduped(
-        clean=distinct_rows.join(conflicting, key, "left_anti").select(*df.columns),
+        clean=per_key.where(alike).select("_least.*").unionByName(df.where(F.col(key).isNull()).distinct()),
         conflicts=df.join(conflicting, key, "left_semi")
         .withColumn("reason", F.lit(f"{key} held by differing rows")),
     )

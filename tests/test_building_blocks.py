@@ -3,10 +3,11 @@
 import datetime as dt
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from lendwise.operators import changes, checks
-from lendwise.schema import BOOKS, FINES, ISSUED_STATUS, MEMBERS
+from lendwise.schema import BOOKS, FINES, ISSUED_STATUS, MEMBERS, RETURN_STATUS
 from lendwise.sources.tables import TableStore, empty_table, load_rows
 
 
@@ -105,3 +106,42 @@ def test_fine_defaults_fill_only_omitted_columns(spark):
 
 def test_empty_table_has_declared_schema(spark):
     assert empty_table(spark, FINES).schema == FINES.schema
+
+
+def test_insert_refuses_unknown_references(spark):
+    members = load_rows(spark, [("C1", "Ann")], ["member_id", "member_name"], MEMBERS)
+    loans = empty_table(spark, ISSUED_STATUS)
+    columns = ["issued_id", "issued_member_id"]
+    rows = load_rows(spark, [("L1", "C1"), ("L2", "C9"), ("L3", None)], columns, ISSUED_STATUS)
+    refused = changes.insert_rows(loans, rows, ISSUED_STATUS, {"members": members})
+    assert not refused.accepted
+    assert [(r.issued_id, r.reason) for r in refused.violations.collect()] == [("L2", "issued_member_id not in members")]
+    accepted = changes.insert_rows(loans, rows.where("issued_id != 'L2'"), ISSUED_STATUS, {"members": members})
+    assert accepted.accepted and accepted.table.count() == 2
+
+
+def test_update_fails_on_values_that_do_not_fit(spark):
+    members = load_rows(spark, [("C1", "Ann"), ("C2", "Bo")], ["member_id", "member_name"], MEMBERS)
+    limit = MEMBERS.limits["member_name"]
+    is_ann = F.col("member_id") == "C1"
+    fits = changes.update_rows(members, is_ann, {"member_name": "x" * limit + "  "}, MEMBERS)
+    assert fits.where("member_name like 'x%'").count() == 1
+    with pytest.raises(Exception, match="member_name longer than"):
+        changes.update_rows(members, is_ann, {"member_name": "x" * (limit + 1)}, MEMBERS).collect()
+    with pytest.raises(Exception, match="null member_id"):
+        changes.update_rows(members, is_ann, {"member_id": F.lit(None).cast("string")}, MEMBERS).collect()
+
+
+def test_delete_is_blocked_by_returns_and_takes_fines_along(spark):
+    tables = {
+        "issued_status": load_rows(spark, [("L1",), ("L2",)], ["issued_id"], ISSUED_STATUS),
+        "return_status": load_rows(spark, [("R1", "L1")], ["return_id", "issued_id"], RETURN_STATUS),
+        "fines": load_rows(spark, [(1, "L1"), (2, "L2")], ["fine_id", "issued_id"], FINES),
+    }
+    blocked = changes.delete_referenced_rows(tables, "issued_status", F.col("issued_id").isin("L1", "L2"))
+    assert not blocked.accepted and not blocked.tables
+    assert [r.child_value for r in blocked.blockers.collect()] == ["L1"]
+    done = changes.delete_referenced_rows(tables, "issued_status", F.col("issued_id") == "L2")
+    assert done.accepted
+    assert [r.issued_id for r in done.tables["issued_status"].collect()] == ["L1"]
+    assert [r.fine_id for r in done.tables["fines"].collect()] == [1]
