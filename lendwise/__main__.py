@@ -14,12 +14,12 @@ def main() -> None:
     parser.add_argument("data_dir", help="folder holding one <table>.parquet per table")
     parser.add_argument("--master", default=None, help="Spark master; default: from the environment")
     parser.add_argument("--show", type=int, default=20, help="rows to print (0: none)")
-    parser.add_argument("--out", default=None, help="also write the result as Parquet here")
+    parser.add_argument("--out", default=None, help="also write the result as Parquet to this new folder")
     args = parser.parse_args()
     spark = build_session(args.master, app_name=f"lendwise-{args.job}")
     df = plans.job(args.job)(spark, args.data_dir)
     if args.out:
-        df.write.mode("overwrite").parquet(args.out)
+        df.write.parquet(args.out)
     if args.show:
         df.show(args.show, truncate=False)
 
