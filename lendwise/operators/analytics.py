@@ -340,3 +340,21 @@ def member_fine_history(fines: DataFrame, issued: DataFrame) -> DataFrame:
                  F.coalesce(F.sum("fine_amount").cast(AMOUNT_SUM), zero).alias("total_amount"),
                  amount_where(F.col("is_paid") == F.lit(True)).alias("paid_amount"),
                  amount_where(F.col("is_paid") == F.lit(False)).alias("unpaid_amount")))
+
+
+def borrower_retention(issued: DataFrame) -> DataFrame:
+    """How many members of each cohort (month of first loan) borrow in later months.
+
+    Loans are first reduced to one row per member and month, so a member with very
+    many loans is a few rows in the window."""
+    month = F.trunc("issued_date", "month")
+    active = (issued.where(F.col("issued_member_id").isNotNull() & F.col("issued_date").isNotNull())
+              .select("issued_member_id", month.alias("month")).distinct()
+              .withColumn("cohort", F.min("month").over(Window.partitionBy("issued_member_id"))))
+    since = (F.year("month") - F.year("cohort")) * 12 + F.month("month") - F.month("cohort")
+    counts = (active.groupBy("cohort", since.cast("int").alias("months_since"))
+              .agg(F.count(F.lit(1)).alias("active_members"))
+              .withColumn("cohort_size", F.max(F.when(F.col("months_since") == 0, F.col("active_members")))
+                          .over(Window.partitionBy("cohort"))))
+    return counts.select(month_text("cohort").alias("cohort_month"), "months_since", "cohort_size", "active_members",
+                         (F.col("active_members") / F.col("cohort_size")).alias("retention"))

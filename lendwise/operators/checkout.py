@@ -18,6 +18,7 @@ The batch form reaches the same decisions with set operations:
    hot ISBN is just one group of a partial aggregate, never a serial scan.
 3. A request that did not win is `not_available` if its book was lent to an
    earlier request (or is unknown or unavailable) and `rejected` otherwise.
+   The same joins tell the reason.
 """
 
 from __future__ import annotations
@@ -38,21 +39,24 @@ REQUEST_COLUMNS = ["request_seq", "issued_id", "member_id", "isbn", "emp_id"]
 @dataclass
 class Checkout:
     outcomes: DataFrame      # request_seq, issued_id, isbn, outcome
+    refusals: DataFrame      # request_seq, outcome, reason, taken_by of requests not issued
+    new_loans: DataFrame     # the loans that the batch adds
     issued: DataFrame        # loans after checkout
     books: DataFrame         # books after checkout (lent ISBNs marked 'no')
     rounds: int
 
 
-def _available_isbns(books: DataFrame, wanted: DataFrame) -> DataFrame:
-    """(isbn, title) of the `wanted` ISBNs whose every books row has status exactly 'yes'."""
-    return (books.join(wanted, "isbn", "left_semi").groupBy("isbn")
-            .agg(F.bool_and(F.coalesce(F.col("status") == "yes", F.lit(False))).alias("_ok"),
-                 F.min("book_title").alias("_title"))
-            .where("_ok").select(F.col("isbn").alias("_avail_isbn"), "_title"))
+def _wanted_books(books: DataFrame, wanted: DataFrame) -> DataFrame:
+    """_book, _available and _title of the `wanted` ISBNs that books has; available
+    when every row of the ISBN has status exactly 'yes'."""
+    return (books.join(wanted, "isbn", "left_semi").groupBy(F.col("isbn").alias("_book"))
+            .agg(F.bool_and(F.coalesce(F.col("status") == "yes", F.lit(False))).alias("_available"),
+                 F.min("book_title").alias("_title")))
 
 
-def _self_valid(req: DataFrame, issued: DataFrame, members: DataFrame, employees: DataFrame) -> DataFrame:
-    """Adds `_valid`: the request breaks no rule that is independent of other requests."""
+def _with_faults(req: DataFrame, issued: DataFrame, members: DataFrame, employees: DataFrame) -> DataFrame:
+    """Adds what is wrong with each request whatever the others do: `_id_fault`, about
+    its values and loan id, and `_party_fault`, about its member and employee."""
     # Only the keys that the batch mentions are looked up: the loans, members
     # and employees are first cut down to those keys by semi joins, so the
     # distinct runs over a handful of matches, not over all loans.
@@ -66,14 +70,14 @@ def _self_valid(req: DataFrame, issued: DataFrame, members: DataFrame, employees
     r = (req.join(used, req["issued_id"] == used["_used"], "left")
          .join(mem, req["member_id"] == mem["_mem"], "left")
          .join(emp, req["emp_id"] == emp["_emp"], "left"))
-    within_limits = F.lit(True)
+    too_long = F.lit(False)
     for c, n in CHECKOUT_REQUESTS.limits.items():
-        within_limits = within_limits & F.coalesce(trimmed_length(c) <= n, F.lit(True))
-    valid = (F.col("issued_id").isNotNull() & F.col("_used").isNull()
-             & (F.col("member_id").isNull() | F.col("_mem").isNotNull())
-             & (F.col("emp_id").isNull() | F.col("_emp").isNotNull())
-             & within_limits)
-    return r.select(*req.columns, valid.alias("_valid"))
+        too_long = too_long | F.coalesce(trimmed_length(c) > n, F.lit(False))
+    id_fault = (F.when(too_long, "too_long").when(F.col("issued_id").isNull(), "no_loan_id")
+                .when(F.col("_used").isNotNull(), "loan_id_used"))
+    party_fault = (F.when(F.col("member_id").isNotNull() & F.col("_mem").isNull(), "unknown_member")
+                   .when(F.col("emp_id").isNotNull() & F.col("_emp").isNull(), "unknown_employee"))
+    return r.select(*req.columns, id_fault.alias("_id_fault"), party_fault.alias("_party_fault"))
 
 
 def _winners(candidates: DataFrame) -> tuple[DataFrame, int]:
@@ -113,29 +117,32 @@ def decide_requests(
     issued: DataFrame,
     members: DataFrame,
     employees: DataFrame,
-) -> tuple[DataFrame, DataFrame, int]:
-    """(outcomes, winners with their book title, rounds) for a batch of requests."""
+) -> tuple[DataFrame, int]:
+    """The requests with outcome, reason (null when issued), taken_by (the request that
+    got the book before) and the book's title; and the number of rounds."""
     dup = requests.groupBy("request_seq").count().where("count > 1").limit(1)
     if not dup.isEmpty():
         raise ValueError("request_seq must be unique within a batch")
     req = requests.select(*REQUEST_COLUMNS)
-    avail = _available_isbns(books, req.where(F.col("isbn").isNotNull()).select("isbn").distinct())
-    r = _self_valid(req, issued, members, employees)
-    r = r.join(avail, r["isbn"] == avail["_avail_isbn"], "left").withColumn(
-        "_available", F.col("_avail_isbn").isNotNull())
-    r = r.checkpoint()
-    winners, rounds = _winners(r.where(F.col("_available") & F.col("_valid")))
-    first_win = winners.select(F.col("isbn").alias("_won_isbn"), F.col("request_seq").alias("_won_seq"))
-    w_ids = winners.select(F.col("request_seq").alias("_w_seq"))
-    decided = (r.join(w_ids, r["request_seq"] == w_ids["_w_seq"], "left")
-               .join(first_win, r["isbn"] == first_win["_won_isbn"], "left"))
-    outcome = (F.when(~F.col("_available"), F.lit("not_available"))
-               .when(F.col("_w_seq").isNotNull(), F.lit("issued"))
-               .when(F.col("_won_seq") < F.col("request_seq"), F.lit("not_available"))
-               .otherwise(F.lit("rejected")))
-    outcomes = decided.select("request_seq", "issued_id", "isbn", outcome.alias("outcome"))
-    lent = decided.where(F.col("_w_seq").isNotNull()).select(*REQUEST_COLUMNS, F.col("_title"))
-    return outcomes, lent, rounds
+    wanted = _wanted_books(books, req.where(F.col("isbn").isNotNull()).select("isbn").distinct())
+    r = _with_faults(req, issued, members, employees)
+    r = r.join(wanted, r["isbn"] == wanted["_book"], "left").checkpoint()
+    winners, rounds = _winners(r.where(F.col("_available") & F.col("_id_fault").isNull() & F.col("_party_fault").isNull()))
+    # Each book and each loan id has at most one winner.
+    by_book = winners.select(F.col("isbn").alias("_won_isbn"), F.col("request_seq").alias("_book_seq"))
+    by_id = winners.select(F.col("issued_id").alias("_won_id"), F.col("request_seq").alias("_id_seq"))
+    unavailable = (F.when(F.col("isbn").isNull(), "no_isbn").when(F.col("_book").isNull(), "unknown_isbn")
+                   .when(~F.col("_available"), "book_status")
+                   .when(F.col("_book_seq") < F.col("request_seq"), "taken"))
+    invalid = F.coalesce("_id_fault", F.when(F.col("_id_seq") < F.col("request_seq"), "loan_id_used"), "_party_fault")
+    decided = (r.join(by_book, r["isbn"] == by_book["_won_isbn"], "left")
+               .join(by_id, r["issued_id"] == by_id["_won_id"], "left")
+               .withColumn("_unavailable", unavailable)
+               .withColumn("reason", F.coalesce("_unavailable", invalid))
+               .withColumn("outcome", F.when(F.col("_unavailable").isNotNull(), "not_available")
+                           .when(F.col("reason").isNotNull(), "rejected").otherwise("issued"))
+               .withColumn("taken_by", F.when(F.col("reason") == "taken", F.col("_book_seq"))))
+    return decided.select(*REQUEST_COLUMNS, "outcome", "reason", "taken_by", "_title"), rounds
 
 
 def issue_books(
@@ -148,15 +155,21 @@ def issue_books(
 ) -> Checkout:
     """Decide the batch and derive the new loans and books tables from that one decision."""
     today = as_date(as_of)
-    outcomes, lent, rounds = decide_requests(requests, books, issued, members, employees)
-    lent = lent.checkpoint()
+    decided, rounds = decide_requests(requests, books, issued, members, employees)
+    decided = decided.checkpoint()
+    lent = decided.where("outcome = 'issued'")
     new_loans = lent.select(
         F.col("issued_id"), F.col("member_id").alias("issued_member_id"),
         F.col("_title").alias("issued_book_name"), F.lit(today).alias("issued_date"),
         F.col("isbn").alias("issued_book_isbn"), F.col("emp_id").alias("issued_emp_id"))
-    new_issued = issued.select(*ISSUED_STATUS.columns).unionByName(new_loans)
-    lent_isbns = lent.select(F.col("isbn").alias("_lent")).withColumn("_is_lent", F.lit(True))
+    lent_isbns = lent.select(F.col("isbn").alias("_lent"))
     new_books = (books.join(lent_isbns, books["isbn"] == lent_isbns["_lent"], "left")
-                 .withColumn("status", F.when(F.col("_is_lent"), F.lit("no")).otherwise(F.col("status")))
+                 .withColumn("status", F.when(F.col("_lent").isNotNull(), F.lit("no")).otherwise(F.col("status")))
                  .select(*BOOKS.columns))
-    return Checkout(outcomes, new_issued, new_books, rounds)
+    return Checkout(
+        outcomes=decided.select("request_seq", "issued_id", "isbn", "outcome"),
+        refusals=decided.where("outcome != 'issued'").select("request_seq", "outcome", "reason", "taken_by"),
+        new_loans=new_loans,
+        issued=issued.select(*ISSUED_STATUS.columns).unionByName(new_loans),
+        books=new_books,
+        rounds=rounds)

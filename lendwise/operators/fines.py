@@ -40,7 +40,7 @@ def overdue_first_issue(issued: DataFrame, returns: DataFrame, fines: DataFrame,
     return first.join(fines.select("issued_id"), "issued_id", "left_anti")
 
 
-def apply_late_fines(
+def new_late_fines(
     issued: DataFrame,
     returns: DataFrame,
     fines: DataFrame,
@@ -50,8 +50,8 @@ def apply_late_fines(
     daily_rate: Decimal | str | float = Decimal("1.00"),
     is_paid: bool | None = True,
 ) -> DataFrame:
-    """The whole new fines table: the existing fines plus one fine per overdue
-    open loan without one, priced (as_of - (d + loan_days)) * daily_rate."""
+    """One fine for every overdue open loan without one, priced
+    (as_of - (d + loan_days)) * daily_rate and numbered after the existing fines."""
     today = as_date(as_of)
     rate = Decimal(str(daily_rate))
     # days_late > grace_days  <=>  d < today - loan_days - grace_days
@@ -64,8 +64,13 @@ def apply_late_fines(
         _checked_amount(days_late, rate).alias("fine_amount"),
         F.lit(is_paid).cast("boolean").alias("is_paid"),
     )
-    numbered = dense_ids(new, ["issued_id"], _next_fine_id(fines), "fine_id")
-    return fines.select(*FINES.columns).unionByName(numbered.select(*FINES.columns))
+    return dense_ids(new, ["issued_id"], _next_fine_id(fines), "fine_id").select(*FINES.columns)
+
+
+def apply_late_fines(issued: DataFrame, returns: DataFrame, fines: DataFrame,
+                     as_of: _dt.date | str | None = None, **rules) -> DataFrame:
+    """The whole fines table after `new_late_fines` with the same rules."""
+    return fines.select(*FINES.columns).unionByName(new_late_fines(issued, returns, fines, as_of, **rules))
 
 
 def late_fines_daily_new(
@@ -104,3 +109,25 @@ def late_fines_daily_runs(issued: DataFrame, returns: DataFrame, fines: DataFram
     """The whole fines table after the daily runs from `first_day` to `last_day`."""
     new = late_fines_daily_new(issued, returns, fines, first_day, last_day, **rules)
     return fines.select(*FINES.columns).unionByName(new)
+
+
+def audit_fines(issued: DataFrame, returns: DataFrame, fines: DataFrame, loan_days: int = 30,
+                grace_days: int = 30, daily_rate: Decimal | str | float = Decimal("1.00")) -> DataFrame:
+    """fine_id, issued_id and problem for every rule of late-fine assessment that a fine breaks.
+
+    Loans and returns are first cut down to those of fined ids, then reduced to one
+    row per id, so repeated rows change nothing."""
+    fined = fines.select("issued_id").distinct()
+    loans = (issued.join(fined, "issued_id", "left_semi").groupBy("issued_id")
+             .agg(F.min("issued_date").alias("_d"), F.lit(True).alias("_known")))
+    back = returns.join(fined, "issued_id", "left_semi").groupBy("issued_id").agg(F.min("return_date").alias("_back"))
+    first = fines.groupBy("issued_id").agg(F.min("fine_id").alias("_first"))
+    days_late = F.datediff("fine_date", F.date_add("_d", loan_days))
+    problems = F.array_compact(F.array(
+        F.when(F.col("_known").isNull(), "unknown_loan"),
+        F.when(F.col("_first") < F.col("fine_id"), "second_fine"),
+        F.when(F.col("_back") < F.col("fine_date"), "already_returned"),
+        F.when(days_late <= grace_days, "too_early"),
+        F.when(F.col("fine_amount") != days_late.cast("decimal(12,0)") * F.lit(Decimal(str(daily_rate))), "wrong_amount")))
+    return (fines.join(loans, "issued_id", "left").join(back, "issued_id", "left").join(first, "issued_id", "left")
+            .select("fine_id", "issued_id", F.explode(problems).alias("problem")))

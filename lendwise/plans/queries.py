@@ -13,7 +13,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendwise.operators import analytics, checks, estimates, models, reports
+from lendwise.operators import analytics, checkout, checks, estimates, fines, models, reports
 from lendwise.schema import CIRCULATION, SPECS
 from lendwise.sources.tables import Library, TableStore
 
@@ -310,3 +310,18 @@ def fine_recovery_by_branch(spark: SparkSession, data_dir: str) -> DataFrame:
 def member_fine_history(spark: SparkSession, data_dir: str) -> DataFrame:
     lib = _lib(spark, data_dir)
     return analytics.member_fine_history(lib.fines, lib.issued_status)
+
+
+def borrower_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.borrower_retention(_lib(spark, data_dir).issued_status)
+
+
+def audit_fines(spark: SparkSession, data_dir: str) -> DataFrame:
+    lib = _lib(spark, data_dir)
+    return fines.audit_fines(lib.issued_status, lib.return_status, lib.fines)
+
+
+def checkout_refusals(spark: SparkSession, data_dir: str) -> DataFrame:
+    lib = _lib(spark, data_dir)
+    return checkout.issue_books(lib.checkout_requests, lib.books, lib.issued_status, lib.members, lib.employees,
+                                as_of=AS_OF).refusals

@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 from lendwise.functions.columns import as_date
 from lendwise.operators import changes, checkout, fines, reports
 from lendwise.plans.queries import AS_OF
-from lendwise.sources.tables import Library, TableStore
+from lendwise.sources.tables import Library, TableStore, table_path
 
 _STEP_REPORT = T.StructType([T.StructField("step", T.StringType()), T.StructField("rows", T.LongType())])
 _CHANGE_REPORT = T.StructType([
@@ -58,7 +58,7 @@ def analysis_run(spark: SparkSession, data_dir: str, as_of: _dt.date | str | Non
     ]
     result = checkout.issue_books(lib.checkout_requests, lib.books, lib.issued_status, lib.members,
                                   lib.employees, as_of=today)
-    store.write({"checkout_outcomes": result.outcomes, "issued_status": result.issued, "books": result.books},
+    store.write({"checkout_outcomes": result.outcomes, "checkout_refusals": result.refusals, "issued_status": result.issued, "books": result.books},
                 f"daily-{day}")
     steps.append(("issue_books", store.read("checkout_outcomes", f"daily-{day}")))
     # Every write above happened in step order; counting the results only
@@ -109,3 +109,55 @@ def apply_circulation_changes(spark: SparkSession, data_dir: str) -> DataFrame:
         after = store.read(name, version).count()
         rows.append((name, before, after, 0, 0, before - after))
     return spark.createDataFrame(rows, _CHANGE_REPORT)
+
+
+_DAY_REPORT = ("day date, requests long, issued long, not_available long, rejected long, fines_added long, "
+               "amount_added decimal(16,2)")
+
+
+def library_days(spark: SparkSession, data_dir: str, first_day: _dt.date | str, last_day: _dt.date | str) -> DataFrame:
+    """Check out each day's requests, then assess late fines, every day continuing from
+    the loans, books and fines that the day before left.
+
+    A day adds its new loans and fines to the folders of the day before, rewrites
+    books, and commits all together under a version of its own.  After a stop the
+    run goes on with the first day without a version; once all days are finished, a
+    new run starts over from the tables as given and gives the same results."""
+    first, last = as_date(first_day), as_date(last_day)
+    lib, store = Library(spark, data_dir), TableStore.for_data(spark, data_dir)
+    days = [first + _dt.timedelta(days=k) for k in range((last - first).days + 1)]
+    versions = [f"library-days-from-{first.isoformat()}-{day.isoformat()}" for day in days]
+    done = 0
+    while done < len(days) and store.paths("library_days", versions[done]):
+        done += 1
+    if done == len(days):
+        done = 0
+    tables = ("issued_status", "books", "fines")
+    if done:
+        paths = {name: store.paths(name, versions[done - 1]) for name in (*tables, "library_days")}
+    else:
+        paths = {name: [table_path(data_dir, name)] for name in tables} | {"library_days": []}
+
+    for day, version in list(zip(days, versions, strict=True))[done:]:
+        issued, books, old_fines = [store.read_paths(name, paths[name]) for name in tables]
+        start = _dt.datetime.combine(day, _dt.time(), _dt.timezone.utc)
+        requests = lib.checkout_requests.where((F.col("requested_at") >= F.lit(start))
+                                               & (F.col("requested_at") < F.lit(start + _dt.timedelta(days=1))))
+        result = checkout.issue_books(requests, books, issued, lib.members, lib.employees, as_of=day)
+        new = store.write_unpublished({"issued_status": result.new_loans, "books": result.books,
+                                       "checkout_outcomes": result.outcomes})
+        loans = paths["issued_status"] + new["issued_status"]
+        new |= store.write_unpublished({"fines": fines.new_late_fines(
+            store.read_paths("issued_status", loans), lib.return_status, old_fines, as_of=day)})
+        outcomes = store.read_paths("checkout_outcomes", new["checkout_outcomes"]).agg(
+            F.count(F.lit(1)), *[F.count_if(F.col("outcome") == o) for o in ("issued", "not_available", "rejected")]).first()
+        added = store.read_paths("fines", new["fines"]).agg(
+            F.count(F.lit(1)), F.coalesce(F.sum("fine_amount"), F.lit(0)).cast("decimal(16,2)")).first()
+        new |= store.write_unpublished({"library_days": spark.createDataFrame([(day, *outcomes, *added)], _DAY_REPORT)})
+        paths = {name: new[name] if name == "books" else paths[name] + new[name] for name in paths}
+        store.commit(paths | {"checkout_outcomes": new["checkout_outcomes"]}, version)
+    return store.read("library_days", versions[-1])
+
+
+def run_library_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    return library_days(spark, data_dir, "2024-06-24", "2024-06-30")

@@ -159,10 +159,19 @@ LOAN_CANCELLATIONS = TableSpec(
     required=("issued_id", "cancelled_at"),
 )
 
+LOAN_UPLOADS = TableSpec(
+    "loan_uploads",
+    _struct(("upload_seq", T.LongType()), ("batch_no", T.LongType()),
+            *[(f.name, f.dataType) for f in ISSUED_STATUS.schema.fields]),
+    key="upload_seq",
+    limits=dict(ISSUED_STATUS.limits),
+    required=("upload_seq", "batch_no"),
+)
+
 # The seven circulation tables, in load order (parents before children).
 CIRCULATION = (BRANCH, EMPLOYEES, BOOKS, MEMBERS, ISSUED_STATUS, RETURN_STATUS, FINES)
 # The raw batches that the change and checkout jobs consume.
-BATCHES = (CHECKOUT_REQUESTS, MEMBER_UPDATES, BOOK_ARRIVALS, LOAN_CANCELLATIONS)
+BATCHES = (CHECKOUT_REQUESTS, MEMBER_UPDATES, BOOK_ARRIVALS, LOAN_CANCELLATIONS, LOAN_UPLOADS)
 
 SPECS: dict[str, TableSpec] = {s.name: s for s in CIRCULATION + BATCHES}
 

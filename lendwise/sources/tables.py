@@ -11,6 +11,8 @@ Readers follow the latest record, so a job that changes two tables (a checkout
 changes loans and books) switches both together, and a job that fails half way,
 first run or rerun, leaves everything readable as it was.  Records lie in folders
 of their own, so jobs that commit at the same time don't touch each other's files.
+A table may consist of several folders: a job that only adds rows writes these and
+names the earlier folders again, instead of copying a large table.
 """
 
 from __future__ import annotations
@@ -79,7 +81,7 @@ _COMMIT_SCHEMA = T.StructType([
     T.StructField("number", T.LongType(), False),
     T.StructField("version", T.StringType()),
     T.StructField("table_name", T.StringType(), False),
-    T.StructField("folder", T.StringType()),
+    T.StructField("paths", T.ArrayType(T.StringType())),
 ])
 
 
@@ -117,18 +119,23 @@ class TableStore:
         return f"{self.root}/_commits"
 
     def write_unpublished(self, tables: Mapping[str, DataFrame],
-                          partition_by: Mapping[str, list[str]] | None = None) -> dict[str, str]:
-        """Write tables into new folders; returns these, for `commit`."""
-        folders = {}
+                          partition_by: Mapping[str, list[str]] | None = None) -> dict[str, list[str]]:
+        """Write tables into new folders; returns the paths of each, for `commit`."""
+        paths = {}
         for name, df in tables.items():
-            folders[name] = f"{name}/{uuid.uuid4().hex}"
-            df.write.partitionBy(*(partition_by or {}).get(name, [])).parquet(f"{self.root}/{folders[name]}")
-        return folders
+            paths[name] = [f"{self.root}/{name}/{uuid.uuid4().hex}"]
+            df.write.partitionBy(*(partition_by or {}).get(name, [])).parquet(paths[name][0])
+        return paths
 
-    def commit(self, folders: Mapping[str, str | None], version: str | None) -> None:
-        """Make these folders the current ones of their tables, in one record."""
+    def commit(self, paths: Mapping[str, list[str] | None], version: str | None) -> None:
+        """Make the data under these paths the current state of their tables, in one record."""
+        self.commit_in_order([(version, paths)])
+
+    def commit_in_order(self, versions: list[tuple[str | None, Mapping[str, list[str] | None]]]) -> None:
+        """Commit several versions, each replacing the one before it, in one record."""
         last = self._commits().agg(F.max("number")).first()[0] or 0
-        rows = [(last + 1, version, name, folder) for name, folder in folders.items()]
+        rows = [(last + k, version, name, where)
+                for k, (version, paths) in enumerate(versions, 1) for name, where in paths.items()]
         (self.spark.createDataFrame(rows, _COMMIT_SCHEMA)
          .coalesce(1).write.parquet(f"{self._commit_log()}/id={uuid.uuid4().hex}"))
 
@@ -156,12 +163,12 @@ class TableStore:
             return self.spark.createDataFrame([], schema)
 
     def _latest(self, name: str, version: str | None = None):
-        """version and folder of the last commit of a table (with that version, if given).
+        """version and paths of the last commit of a table (with that version, if given).
         Commits made at the same time share a number; their ids put them in one order."""
         commits = self._commits().where(F.col("table_name") == name)
         if version is not None:
             commits = commits.where(F.col("version") == version)
-        return commits.orderBy(F.desc("number"), F.desc("id")).select("version", "folder").first()
+        return commits.orderBy(F.desc("number"), F.desc("id")).select("version", "paths").first()
 
     def current_version(self, name: str) -> str | None:
         row = self._latest(name)
@@ -170,16 +177,21 @@ class TableStore:
     def has(self, name: str) -> bool:
         return self.current_version(name) is not None
 
+    def paths(self, name: str, version: str | None = None) -> list[str]:
+        """Where the current table lies, or the last one committed as `version`; empty if there is none."""
+        row = self._latest(name, version)
+        return (row and row["paths"]) or []
+
     def read(self, name: str, version: str | None = None) -> DataFrame:
         """The current table, or the last one committed as `version`."""
-        row = self._latest(name, version)
-        if row is None or row["folder"] is None:
+        paths = self.paths(name, version)
+        if not paths:
             raise FileNotFoundError(f"no committed version of table {name!r} under {self.root}")
-        return self.read_folder(name, row["folder"])
+        return self.read_paths(name, paths)
 
-    def read_folder(self, name: str, folder: str) -> DataFrame:
-        """A table from a folder that `write_unpublished` returned."""
-        df = self.spark.read.parquet(f"{self.root}/{folder}")
+    def read_paths(self, name: str, paths: list[str]) -> DataFrame:
+        """A table from paths that `write_unpublished` or `paths` returned."""
+        df = self.spark.read.parquet(*paths)
         if name in SPECS:
             spec = SPECS[name]
             if set(spec.columns) <= set(df.columns):
