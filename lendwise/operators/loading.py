@@ -23,13 +23,17 @@ def screen_rows(df: DataFrame, spec: TableSpec) -> Screened:
     """Exact repeated rows are loaded once.  A distinct row is rejected when
     its key is null, when another distinct row has the same key (every such
     row is rejected), when a string is over its declared limit, or when a
-    required column is null."""
-    distinct_rows = df.distinct()
-    # One row per key held by two or more differing rows.
-    conflicts = (distinct_rows.groupBy(spec.key).agg(F.count(F.lit(1)).alias("_versions"))
-                 .where(F.col("_versions") > 1)
-                 .select(F.col(spec.key).alias("_conflict_key"), F.lit(True).alias("_conflict")))
-    rows = distinct_rows.join(conflicts, distinct_rows[spec.key] == conflicts["_conflict_key"], "left")
+    required column is null.
+
+    One aggregation by key finds the rows of a key that are all alike; whole rows are
+    fetched again only for keys where they differ."""
+    row, key = F.struct(*spec.columns), F.col(spec.key)
+    per_key = df.where(key.isNotNull()).groupBy(spec.key).agg(F.min(row).alias("_least"), F.max(row).alias("_greatest"))
+    alike = F.col("_least").eqNullSafe(F.col("_greatest"))
+    differing = df.join(per_key.where(~alike).select(spec.key), spec.key, "left_semi").select(*spec.columns).distinct()
+    rows = (per_key.where(alike).select("_least.*", F.lit(False).alias("_conflict"))
+            .unionByName(differing.withColumn("_conflict", F.lit(True)))
+            .unionByName(df.where(key.isNull()).select(*spec.columns).distinct().withColumn("_conflict", F.lit(False))))
     reasons = [
         F.when(F.col(spec.key).isNull(), F.lit(f"null {spec.key}")),
         F.when(F.col("_conflict"), F.lit(f"{spec.key} held by differing rows")),
