@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendwise.functions.columns import trimmed_length
-from lendwise.schema import CIRCULATION, FOREIGN_KEYS, SPECS, TableSpec
+from lendwise.schema import CIRCULATION, FOREIGN_KEYS, TableSpec
 
 
 def _union_all(frames: list[DataFrame]) -> DataFrame:
@@ -160,7 +160,7 @@ def profile_table(df: DataFrame, name: str) -> DataFrame:
 
 
 def profile_tables(tables: Mapping[str, DataFrame], names: list[str] | None = None) -> DataFrame:
-    names = names or list(SPECS)
+    names = names or list(tables)
     return _union_all([profile_table(tables[n], n) for n in names])
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendwise.operators import analytics, checkout, checks, estimates, fines, models, reports
-from lendwise.schema import CIRCULATION, SPECS
+from lendwise.schema import BATCHES, CIRCULATION
 from lendwise.sources.tables import Library, TableStore
 
 # The reporting day used by the standard runs of the date-dependent jobs.
@@ -256,7 +256,7 @@ def check_loan_title_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     lib = _lib(spark, data_dir)
-    return checks.profile_tables({n: lib.table(n) for n in SPECS})
+    return checks.profile_tables({s.name: lib.table(s.name) for s in CIRCULATION + BATCHES})
 
 
 # Estimates and samples ------------------------------------------------------
