@@ -1,9 +1,9 @@
 """Find benchmark items in documents, also where some words were replaced.
 
-Spaced seeds hash a few words out of `SPAN` consecutive ones; the words at the
-other places may differ.  All places of the items are hashed, and every
-`STRIDE`-th place of the documents.  Where hashes meet, item and document are
-laid over each other at that shift and the words that agree are counted.
+Spaced seeds hash a few words out of some consecutive ones; the words at the
+other places may differ.  All places of the items and of the documents are
+hashed.  Where hashes meet, item and document are laid over each other at that
+shift and the words that agree are counted.
 """
 
 from __future__ import annotations
@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from lendwise.llm.rows import row_key, sent_if_small, stored
 
-MASKS = ("110100111", "111010011")
-SPAN = len(MASKS[0])
-STRIDE = 2
+MASKS = ("11011", "1001011", "10100011")
+"""However the words that agree are spread, one of these finds `MIN_WORDS` of them
+within 20 places, and `MIN_SHARE` of an item of `SPAN` or more words."""
+SPAN = 9
 MIN_WORDS = 13
 MIN_SHARE = 0.8
 
@@ -26,16 +27,16 @@ def words_of(text: Column) -> Column:
     return F.split(F.lower(text), SEPARATORS)
 
 
-def _seeds(df: DataFrame, key: str, stride: int) -> DataFrame:
-    """key, place and seed for every mask at every `stride`-th word of `words`."""
+def _seeds(df: DataFrame, key: str) -> DataFrame:
+    """key, place and seed for every mask at every word of `words`."""
     def hashed(mask: str) -> str:
-        kept = ", ".join(f"words[i + {k}]" for k, bit in enumerate(mask) if bit == "1")
-        return f"transform(sequence(0, size(words) - {SPAN}, {stride}), i -> xxhash64('{mask}', {kept}))"
+        kept = ", ".join(f"get(words, place + {k})" for k, bit in enumerate(mask) if bit == "1")
+        return f"if(place + {len(mask)} <= size(words), xxhash64('{mask}', {kept}), null)"
 
-    return (df.filter(f"size(words) >= {SPAN}")
-            .select(key, F.expr(f"(size(words) - {SPAN}) div {stride} + 1").alias("places"),
-                    F.posexplode(F.expr(f"concat({', '.join(map(hashed, MASKS))})")).alias("n", "seed"))
-            .select(key, (F.col("n") % F.col("places") * stride).cast("int").alias("place"), "seed"))
+    # one row per word first: generated code then hashes the words around it
+    return (df.select(key, "words", F.posexplode("words").alias("place", "word"))
+            .select(key, "place", F.explode(F.expr(f"array({', '.join(map(hashed, MASKS))})")).alias("seed"))
+            .filter("seed is not null"))
 
 
 def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, min_words: int = MIN_WORDS,
@@ -53,10 +54,10 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, min_words: int = M
     items = stored(benchmark.select("item_id", F.array_remove(words_of(F.col("text")), "").alias("item"))
                    .filter(f"size(item) >= {SPAN}").distinct()
                    .withColumn("item_key", F.xxhash64("item_id", "item")))
-    seeds = stored(_seeds(items.select("item_key", F.col("item").alias("words")), "item_key", 1)
+    seeds = stored(_seeds(items.select("item_key", F.col("item").alias("words")), "item_key")
                    .withColumnRenamed("place", "item_place"))
     texts = docs.select("doc_id", "text", row_key().alias("row_key"))
-    hits = stored(_seeds(texts.select("row_key", words_of(F.col("text")).alias("words")), "row_key", STRIDE)
+    hits = stored(_seeds(texts.select("row_key", words_of(F.col("text")).alias("words")), "row_key")
                   .join(sent_if_small(seeds), "seed")
                   .select("row_key", "item_key", (F.col("place") - F.col("item_place")).alias("shift")).distinct())
 

@@ -1,6 +1,9 @@
+import itertools
 import random
 
-from lendwise.llm.decontaminate import benchmark_overlaps
+from pyspark.sql import functions as F
+
+from lendwise.llm.decontaminate import MASKS, benchmark_overlaps
 
 
 def test_verbatim_and_altered_items_are_found(spark):
@@ -25,3 +28,27 @@ def test_verbatim_and_altered_items_are_found(spark):
     assert sorted((r.doc_id, r.item_id) for r in got.collect()) == sorted(want)
     assert benchmark_overlaps(docs, benchmark.limit(0)).count() == 0
     assert benchmark_overlaps(docs.limit(0), benchmark).count() == 0
+
+
+def test_no_place_or_pattern_of_replaced_words_is_missed(spark):
+    rng = random.Random(4)
+    items = {n: [f"i{n}x{k}" for k in range(n)] for n in (9, 10, 13, 16, 20)}
+    replaced = {9: 1, 10: 2, 13: 2, 16: 3, 20: 4}
+    docs = []
+    for n, item in items.items():
+        gone = [set(), *itertools.combinations(range(n), replaced[n])]
+        for places in gone if len(gone) < 700 else [gone[0], *rng.sample(gone, 700)]:
+            for before in (0, 1):
+                copy = ["other" if k in places else word for k, word in enumerate(item)]
+                docs.append((len(docs), n, " ".join(["before"] * before + copy + ["after"])))
+    docs = spark.createDataFrame(docs, "doc_id long, n long, text string")
+    benchmark = spark.createDataFrame([(n, " ".join(item)) for n, item in items.items()], "item_id long, text string")
+    found = benchmark_overlaps(docs, benchmark).select("doc_id", F.col("item_id").alias("n"))
+    assert docs.select("doc_id", "n").exceptAll(found).collect() == []
+
+
+def test_masks_meet_any_thirteen_of_twenty_words():
+    windows = [sum(1 << k + at for k, bit in enumerate(mask) if bit == "1") for mask in MASKS for at in range(21 - len(mask))]
+    for places in itertools.combinations(range(20), 13):
+        agree = sum(1 << k for k in places)
+        assert any(agree & window == window for window in windows), places
