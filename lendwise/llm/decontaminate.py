@@ -8,6 +8,8 @@ shift and the words that agree are counted.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,8 +17,9 @@ from lendwise.llm.rows import row_key, sent_if_small, stored
 
 MASKS = ("11011", "1001011", "10100011")
 """However the words that agree are spread, one of these finds `MIN_WORDS` of them
-within 20 places, and `MIN_SHARE` of an item of `SPAN` or more words."""
-SPAN = 9
+within 20 places, and `MIN_SHARE` of an item of `MIN_ALTERED` or more words."""
+MIN_ALTERED = 9
+"""Items under this many words must agree in full."""
 MIN_WORDS = 13
 MIN_SHARE = 0.8
 
@@ -27,15 +30,15 @@ def words_of(text: Column) -> Column:
     return F.split(F.lower(text), SEPARATORS)
 
 
-def _seeds(df: DataFrame, key: str) -> DataFrame:
-    """key, place and seed for every mask at every word of `words`."""
+def _seeds(df: DataFrame, key: str, masks: Sequence[str]) -> DataFrame:
+    """key, place and seed for each of the masks at every word of `words`."""
     def hashed(mask: str) -> str:
         kept = ", ".join(f"get(words, place + {k})" for k, bit in enumerate(mask) if bit == "1")
         return f"if(place + {len(mask)} <= size(words), xxhash64('{mask}', {kept}), null)"
 
     # one row per word first: generated code then hashes the words around it
     return (df.select(key, "words", F.posexplode("words").alias("place", "word"))
-            .select(key, "place", F.explode(F.expr(f"array({', '.join(map(hashed, MASKS))})")).alias("seed"))
+            .select(key, "place", F.explode(F.expr(f"array({', '.join(map(hashed, masks))})")).alias("seed"))
             .filter("seed is not null"))
 
 
@@ -47,29 +50,35 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, min_words: int = M
 
     An item counts as held if, laid over the document at some shift, `min_words` of
     its words agree, or `min_share` of them for items too short for that.  Words are
-    lower-cased runs of letters and digits.  Items under nine words are too common
-    to tell a leak from chance and match nothing; so do null and empty texts.
+    lower-cased runs of letters and digits.  Items under nine words count only where
+    all their words agree.  Null and empty texts match nothing.
     Rows alike in id and text count as one; other columns are ignored.
     """
     items = stored(benchmark.select("item_id", F.array_remove(words_of(F.col("text")), "").alias("item"))
-                   .filter(f"size(item) >= {SPAN}").distinct()
+                   .filter("size(item) > 0").distinct()
                    .withColumn("item_key", F.xxhash64("item_id", "item")))
-    seeds = stored(_seeds(items.select("item_key", F.col("item").alias("words")), "item_key")
-                   .withColumnRenamed("place", "item_place"))
+    words = items.select("item_key", F.col("item").alias("words"))
+    seeds = _seeds(words.filter(F.size("words") >= MIN_ALTERED), "item_key", MASKS)
+    short = [n for (n,) in words.select(F.size("words").alias("n")).filter(F.col("n") < MIN_ALTERED).distinct().collect()]
+    for n in short:  # at most eight
+        seeds = seeds.union(_seeds(words.filter(F.size("words") == n), "item_key", ["1" * n]))
+    seeds = stored(seeds.withColumnRenamed("place", "item_place"))
     texts = docs.select("doc_id", "text", row_key().alias("row_key"))
-    hits = stored(_seeds(texts.select("row_key", words_of(F.col("text")).alias("words")), "row_key")
+    hits = stored(_seeds(texts.select("row_key", words_of(F.col("text")).alias("words")), "row_key", [*MASKS, *("1" * n for n in short)])
                   .join(sent_if_small(seeds), "seed")
                   .select("row_key", "item_key", (F.col("place") - F.col("item_place")).alias("shift")).distinct())
 
     agreeing = F.expr("""size(filter(
         sequence(greatest(0, -shift), least(size(item), size(words) - shift) - 1),
         j -> words[j + shift] = item[j]))""")
+    needed = F.when(F.size("item") < MIN_ALTERED, F.size("item")).otherwise(
+        F.least(F.lit(min_words), F.ceil(F.size("item") * min_share)))
     found = (texts.join(sent_if_small(hits), "row_key")
              .withColumn("words", words_of(F.col("text"))).drop("text")
              .join(sent_if_small(items), "item_key")
              .withColumn("matched_words", agreeing)
              .withColumn("item_words", F.size("item"))
-             .filter(F.col("matched_words") >= F.least(F.lit(min_words), F.ceil(F.col("item_words") * min_share))))
+             .filter(F.col("matched_words") >= needed))
     return (found.groupBy("row_key", "doc_id", "item_key", "item_id", "item_words")
             .agg(F.max(F.struct("matched_words", (-F.col("shift")).alias("back"))).alias("best"))
             .select("row_key", "doc_id", "item_id", "best.matched_words", "item_words", (-F.col("best.back")).alias("first_word")))

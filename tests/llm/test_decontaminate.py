@@ -52,3 +52,11 @@ def test_masks_meet_any_thirteen_of_twenty_words():
     for places in itertools.combinations(range(20), 13):
         agree = sum(1 << k for k in places)
         assert any(agree & window == window for window in windows), places
+
+
+def test_short_items_count_where_all_their_words_agree(spark):
+    texts = ["x one two three y", "ONE, two: three", "one two x three", "x a b c d e f g h", "a b c d e f g x", "six", "x six"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame([(3, "One two three?"), (8, "a b c d e f g h"), (1, "six")], "item_id long, text string")
+    got = benchmark_overlaps(docs, benchmark).select("doc_id", "item_id", "matched_words", "first_word").collect()
+    assert sorted(map(tuple, got)) == [(0, 3, 3, 1), (1, 3, 3, 0), (3, 8, 8, 1), (5, 1, 1, 0), (6, 1, 1, 1)]
