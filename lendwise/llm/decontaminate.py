@@ -17,10 +17,11 @@ from lendwise.llm.rows import row_key, sent_if_small, stored
 
 MASKS = ("11011", "1001011", "10100011")
 """However the words that agree are spread, one of these finds `MIN_WORDS` of them
-within 20 places, and `MIN_SHARE` of an item of `MIN_ALTERED` or more words."""
+within `STRETCH` places, and `MIN_SHARE` of an item of `MIN_ALTERED` or more words."""
 MIN_ALTERED = 9
 """Items under this many words must agree in full."""
 MIN_WORDS = 13
+STRETCH = 20
 MIN_SHARE = 0.8
 
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -43,13 +44,14 @@ def _seeds(df: DataFrame, key: str, masks: Sequence[str]) -> DataFrame:
 
 
 def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, min_words: int = MIN_WORDS,
-                       min_share: float = MIN_SHARE) -> DataFrame:
+                       min_share: float = MIN_SHARE, stretch: int = STRETCH) -> DataFrame:
     """One row for each document and benchmark item that it holds: row_key, doc_id,
     item_id, matched_words, item_words and first_word (where the item begins in the
     document, in words from 0; negative if its start is cut off).
 
     An item counts as held if, laid over the document at some shift, `min_words` of
-    its words agree, or `min_share` of them for items too short for that.  Words are
+    its words agree within `stretch` consecutive ones, or `min_share` of them for items
+    too short for that.  matched_words counts the whole item at that shift.  Words are
     lower-cased runs of letters and digits.  Items under nine words count only where
     all their words agree.  Null and empty texts match nothing.
     Rows alike in id and text count as one; other columns are ignored.
@@ -68,17 +70,20 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, min_words: int = M
                   .join(sent_if_small(seeds), "seed")
                   .select("row_key", "item_key", (F.col("place") - F.col("item_place")).alias("shift")).distinct())
 
-    agreeing = F.expr("""size(filter(
+    agreeing = F.expr("""filter(
         sequence(greatest(0, -shift), least(size(item), size(words) - shift) - 1),
-        j -> words[j + shift] = item[j]))""")
+        j -> words[j + shift] = item[j])""")
     needed = F.when(F.size("item") < MIN_ALTERED, F.size("item")).otherwise(
         F.least(F.lit(min_words), F.ceil(F.size("item") * min_share)))
     found = (texts.join(sent_if_small(hits), "row_key")
              .withColumn("words", words_of(F.col("text"))).drop("text")
              .join(sent_if_small(items), "item_key")
-             .withColumn("matched_words", agreeing)
+             .withColumn("agreeing", agreeing)
+             .withColumn("matched_words", F.size("agreeing"))
              .withColumn("item_words", F.size("item"))
-             .filter(F.col("matched_words") >= needed))
+             .withColumn("needed", needed.cast("int"))
+             .filter(F.expr(f"""exists(
+                 transform(slice(agreeing, needed, size(item)), (last, k) -> last - agreeing[k] < {stretch}), near -> near)""")))
     return (found.groupBy("row_key", "doc_id", "item_key", "item_id", "item_words")
             .agg(F.max(F.struct("matched_words", (-F.col("shift")).alias("back"))).alias("best"))
             .select("row_key", "doc_id", "item_id", "best.matched_words", "item_words", (-F.col("best.back")).alias("first_word")))

@@ -60,3 +60,12 @@ def test_short_items_count_where_all_their_words_agree(spark):
     benchmark = spark.createDataFrame([(3, "One two three?"), (8, "a b c d e f g h"), (1, "six")], "item_id long, text string")
     got = benchmark_overlaps(docs, benchmark).select("doc_id", "item_id", "matched_words", "first_word").collect()
     assert sorted(map(tuple, got)) == [(0, 3, 3, 1), (1, 3, 3, 0), (3, 8, 8, 1), (5, 1, 1, 0), (6, 1, 1, 1)]
+
+
+def test_scattered_agreement_with_a_long_item_is_no_match(spark):
+    item = [f"i{k}" for k in range(1000)]
+    scattered = [word if k % 20 < 5 else "other" for k, word in enumerate(item)]
+    passage = [word if 500 <= k < 520 and k % 3 else "other" for k, word in enumerate(item)]
+    docs = spark.createDataFrame([(0, " ".join(scattered)), (1, " ".join(passage))], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")
+    assert [r.doc_id for r in benchmark_overlaps(docs, benchmark).collect()] == [1]
