@@ -1,15 +1,18 @@
-"""Delete runs of lines that occur earlier in the corpus.
-
-A window is the shortest run of lines from a given line on, or back from it, that
-holds `MIN_WORDS` words.  The smallest line hash of a window is its fingerprint,
-so any two copies of a run of that many words share fingerprints at the same
-lines.  Fingerprints found more than once are joined; the windows around them are
-compared whole, and together they extend each match both ways up to its last
-shared line.  Every window but its first occurrence is deleted.
+"""Delete passages that occur earlier in the corpus, wherever in a line they begin.
+
+A window is a string of `MIN_WORDS` words.  Its anchor is the one with the smallest
+hash among the strings of `GRAM` words in it, so equal windows have equal anchors at
+the same place.  Neighbouring windows with the same anchor form a stretch.
+
+Stretches with an anchor found more than once are compared whole; copies inside a
+longer passage end here.  Where stretches differ around the same anchor, the first
+of each kind is compared window by window, which extends a match word by word up to
+where it ends.  Every window but its first occurrence is deleted.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,105 +22,144 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lendwise.llm.arrow_text import WHITESPACE, Words, byte_codes, prefix_hash, range_hash, text_slices
+from lendwise.llm.arrow_text import WHITESPACE, Words, byte_codes, mix, prefix_hash, range_hash, text_slices
 from lendwise.llm.rows import row_key, sent_if_small, stored
 
 MIN_WORDS = 50
-NEWLINE = 10
-
-
-def line_windows(data: np.ndarray, text_offsets: np.ndarray, min_words: int) -> tuple[np.ndarray, ...]:
-    """text, first line, end line, hash of contents and fingerprint of every window;
-    lines are counted within each text."""
-    breaks = np.flatnonzero(data == NEWLINE)
-    per_text = np.diff(np.searchsorted(breaks, text_offsets)) + 1
-    first_line = np.concatenate([[0], np.cumsum(per_text)])
-    ends = np.sort(np.concatenate([breaks, text_offsets[1:]]), kind="stable")
-    starts = np.concatenate([[0], ends[:-1] + 1])
-    starts[first_line[:-1]] = text_offsets[:-1]
-    hashes = range_hash(prefix_hash(byte_codes(data)), starts, ends)
-    at = Words(data, text_offsets, WHITESPACE, hashed=False).starts
-    words = np.searchsorted(at, ends) - np.searchsorted(at, starts)
-    total = np.concatenate([[0], np.cumsum(words)])
-    text = np.repeat(np.arange(len(per_text)), per_text)
-    line = np.arange(len(starts))
-
-    forth = np.searchsorted(total, total[:-1] + min_words)
-    ok = (forth <= first_line[text + 1]) & (words > 0)
-    back = np.searchsorted(total, total[1:] - min_words, side="right") - 1
-    fits = (back >= first_line[text]) & (total[1:] >= min_words) & (words > 0)
-    pairs = np.unique(np.concatenate([np.stack([line[ok], forth[ok]], 1), np.stack([back[fits], line[fits] + 1], 1)]), axis=0)
-    low, high = pairs[:, 0], pairs[:, 1]
-    contents = range_hash(prefix_hash(hashes), low, high)
-    # blank lines never serve as fingerprints
-    worth = np.append(np.where(words > 0, hashes, np.uint64(2**64 - 1)), np.uint64(0))
-    fingerprints = np.minimum.reduceat(worth, pairs.ravel())[::2] if len(pairs) else np.zeros(0, dtype=np.uint64)
-    base = first_line[text[low]]
-    return text[low], low - base, high - base, contents, fingerprints
+GRAM = 8
+WORD = re.compile(rb"[^\x09-\x0D ]+")
+
+
+def word_stretches(data: np.ndarray, text_offsets: np.ndarray, min_words: int) -> tuple[np.ndarray, ...]:
+    """text, first word (counted within the text), number of windows, anchor and
+    contents of every stretch, and the hashes of all windows, stretch by stretch."""
+    words = Words(data, text_offsets, WHITESPACE, hashed=False)
+    n, gram = len(words.starts), min(GRAM, min_words)
+    last = np.repeat(words.offsets[1:], words.counts())
+    windows = np.flatnonzero(np.arange(n) + min_words <= last)
+    if not len(windows):
+        none = np.zeros(0, dtype=np.int64)
+        return none, none, none, none.view(np.uint64), none.view(np.uint64), none.view(np.uint64)
+    prefix = prefix_hash(range_hash(prefix_hash(byte_codes(data)), words.starts, words.ends))
+    place = np.arange(n - gram + 1)
+    grams = range_hash(prefix, place, place + gram)
+    least = grams & np.uint64(0xFFFFFFFF00000000) | place.astype(np.uint64)
+    choices, reach = min_words - gram + 1, 1
+    while 2 * reach <= choices:
+        least = np.minimum(least[:-reach], least[reach:])
+        reach *= 2
+    at = (np.minimum(least[windows], least[windows + choices - reach]) & np.uint64(0xFFFFFFFF)).astype(np.int64)
+    new = np.flatnonzero(np.append(True, at[1:] != at[:-1]))
+    sizes = np.diff(np.append(new, len(windows)))
+    low, at = windows[new], at[new]
+    contents = mix(range_hash(prefix, low, low + sizes + min_words - 1) + (at - low).astype(np.uint64))
+    text = np.searchsorted(words.offsets, low, side="right") - 1
+    return text, low - words.offsets[text], sizes, grams[at], contents, range_hash(prefix, windows, windows + min_words)
+
+
+def _stretches(texts: DataFrame, min_words: int) -> DataFrame:
+    """All stretches of `texts` (row_key, doc_id, text): low is the first word, n the number of windows."""
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part, data, at in text_slices(batch):
+                text, low, sizes, anchors, contents, _ = word_stretches(data, at, min_words)
+                rows = part.select([0, 1]).take(pa.array(text))
+                yield pa.RecordBatch.from_arrays(
+                    [rows.column(0), rows.column(1), pa.array(low.astype(np.int32)), pa.array(sizes.astype(np.int32)),
+                     pa.array(anchors.view(np.int64)), pa.array(contents.view(np.int64))],
+                    ["row_key", "doc_id", "low", "n", "anchor", "contents"])
 
+    return texts.mapInArrow(find, "row_key long, doc_id long, low int, n int, anchor long, contents long")
 
-def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """row_key and drops of every row of `docs` (doc_id, text) that loses lines:
-    drops holds the first and end line of each run to delete, one after the other."""
+
+def _windows(texts: DataFrame, min_words: int) -> DataFrame:
+    """The windows of those stretches of `texts` (row_key, doc_id, text, lows) that begin at one of `lows`."""
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part, data, at in text_slices(batch):
-                text, low, high, contents, fingerprints = line_windows(data, at, min_words)
-                order = np.lexsort((low, fingerprints, text))
-                text, fingerprints = text[order], fingerprints[order]
-                new = np.ones(len(order), dtype=bool)
-                new[1:] = (text[1:] != text[:-1]) | (fingerprints[1:] != fingerprints[:-1])
-                places = np.flatnonzero(new)
-                windows = pa.StructArray.from_arrays(
-                    [pa.array(low[order].astype(np.int32)), pa.array(high[order].astype(np.int32)), pa.array(contents[order].view(np.int64))],
-                    ["low", "high", "contents"])
-                lists = pa.ListArray.from_arrays(pa.array(np.append(places, len(order)), pa.int32()), windows)
-                rows = part.take(pa.array(text[places]))
+                text, low, sizes, _, _, windows = word_stretches(data, at, min_words)
+                lows = part.column(3)
+                wanted = np.repeat(np.arange(len(lows)), lows.value_lengths().to_numpy()) << 32 | lows.flatten().to_numpy()
+                chosen = np.repeat(np.isin(text << 32 | low, wanted), sizes)
+                place = np.arange(len(windows)) + np.repeat(low - np.cumsum(sizes) + sizes, sizes)
+                rows = part.select([0, 1]).take(pa.array(np.repeat(text, sizes)[chosen]))
                 yield pa.RecordBatch.from_arrays(
-                    [rows.column(0), rows.column(1), pa.array(fingerprints[places].view(np.int64)), lists],
-                    ["row_key", "doc_id", "fingerprint", "windows"])
+                    [rows.column(0), rows.column(1), pa.array(place[chosen].astype(np.int32)), pa.array(windows[chosen].view(np.int64))],
+                    ["row_key", "doc_id", "low", "window"])
+
+    return texts.mapInArrow(find, "row_key long, doc_id long, low int, window long")
+
 
+def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+    """row_key and drops of every row of `docs` (doc_id, text) that loses words:
+    drops holds the first and end word of each run to delete, one after the other."""
+    place = F.struct("doc_id", "row_key", "low")
+    several = F.count(F.lit(1)).alias("times")
     texts = docs.select(row_key().alias("row_key"), F.col("doc_id").cast("long").alias("doc_id"), "text")
-    marks = stored(texts.mapInArrow(
-        find, "row_key long, doc_id long, fingerprint long, windows array<struct<low: int, high: int, contents: long>>"))
-    shared = (marks.select("fingerprint", "row_key", F.size("windows").alias("n")).groupBy("fingerprint")
-              .agg(F.min("row_key").alias("least"), F.max("row_key").alias("most"), F.max("n").alias("n"))
-              .filter("least != most or n > 1").select("fingerprint"))
-    windows = (marks.join(shared, "fingerprint").select("row_key", "doc_id", "fingerprint", F.explode("windows").alias("w"))
-               .select("row_key", "fingerprint", "w.contents", F.struct("doc_id", "row_key", "w.low").alias("place"), "w.low", "w.high"))
-    first = windows.groupBy("fingerprint", "contents").agg(F.min("place").alias("first"), F.max("place").alias("last")).filter("first < last")
-    later = windows.join(first, ["fingerprint", "contents"]).filter("place > first")
-    return (later.groupBy("row_key").agg(F.sort_array(F.collect_set(F.struct("low", "high"))).alias("runs"))
+    marks = stored(_stretches(texts, min_words))
+    shared = (marks.groupBy("anchor").agg(several, (F.min("contents") != F.max("contents")).alias("varied"))
+              .filter("times > 1").select("anchor", "varied"))
+    near = stored(marks.join(sent_if_small(stored(shared)), "anchor").drop("anchor"))
+    first = stored(near.groupBy("contents", "varied").agg(F.min(place).alias("first"), several))
+    copies = (near.join(sent_if_small(stored(first.filter("times > 1").select("contents", "first"))), "contents")
+              .filter(place > F.col("first"))
+              .select("row_key", "low", (F.col("low") + F.col("n") + min_words - 1).alias("high")))
+
+    kinds = stored(first.filter("varied").groupBy("first.row_key").agg(F.collect_list("first.low").alias("lows")))
+    windows = stored(_windows(texts.join(sent_if_small(kinds), "row_key").select("row_key", "doc_id", "text", "lows"), min_words))
+    earliest = stored(windows.groupBy("window").agg(F.min(place).alias("first"), several)
+                      .filter("times > 1").select("window", "first"))
+    parts = (windows.join(sent_if_small(earliest), "window").filter(place > F.col("first"))
+             .select("row_key", "low", (F.col("low") + min_words).alias("high")))
+    return (copies.union(parts).groupBy("row_key").agg(F.sort_array(F.collect_set(F.struct("low", "high"))).alias("runs"))
             .select("row_key", F.flatten(F.transform("runs", lambda r: F.array(r["low"], r["high"]))).alias("drops")))
 
 
+def _cut(text: str, runs: np.ndarray) -> tuple[str, int]:
+    """The text without these runs of words, and the number of lines that lost any."""
+    lines = text.encode().split(b"\n")
+    spans = [[m.span() for m in WORD.finditer(line)] for line in lines]
+    drop = np.zeros(sum(map(len, spans)), dtype=bool)
+    for low, high in zip(runs[::2], runs[1::2], strict=True):
+        drop[low:high] = True
+    kept, changed, at, gone = [], 0, 0, False
+    for line, words in zip(lines, spans, strict=True):
+        lost = drop[at : at + len(words)]
+        at += len(words)
+        gone = bool(lost.all()) if words else gone  # blank lines go with the line before them
+        changed += gone or bool(lost.any())
+        if gone:
+            continue
+        if lost.any():
+            # each word that stays keeps the space after it, unless it is now the last
+            ends = [start for start, _ in words[1:]] + [len(line)]
+            stay = np.flatnonzero(~lost)
+            pieces = [line[words[k][0] : ends[k]] for k in stay]
+            if lost[-1]:
+                pieces[-1] = line[slice(*words[stay[-1]])]
+            line = line[: words[0][0]] + b"".join(pieces)
+        kept.append(line)
+    return b"\n".join(kept).decode(), changed
+
+
 @F.pandas_udf(StructType().add("text", "string").add("lines", "integer"))
 def _without(texts: pd.Series, drops: pd.Series) -> pd.DataFrame:
-    kept, removed = [], []
-    for text, runs in zip(texts, drops, strict=True):
-        lines, n = text, 0
-        if runs is not None:
-            lines = text.split("\n")
-            drop = np.zeros(len(lines), dtype=bool)
-            for low, high in zip(runs[::2], runs[1::2], strict=True):
-                drop[low:high] = True
-            for k in range(1, len(lines)):  # blank lines go with the line before them
-                drop[k] |= drop[k - 1] and not lines[k].strip()
-            lines, n = "\n".join(line for line, gone in zip(lines, drop, strict=True) if not gone), int(drop.sum())
-        kept.append(lines)
-        removed.append(n)
-    return pd.DataFrame({"text": kept, "lines": pd.Series(removed, dtype="int32")})
+    cut = [(text, 0) if runs is None else _cut(text, runs) for text, runs in zip(texts, drops, strict=True)]
+    return pd.DataFrame({"text": [text for text, _ in cut], "lines": pd.Series([n for _, n in cut], dtype="int32")})
 
 
 def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """`doc` (a struct of all columns of `docs`), `text` (what is left of it) and
     `removed_lines` for every row of `docs`, which needs doc_id and text.
 
-    A line goes when it lies in a run of at least `min_words` words that also occurs
-    earlier: in a row with a smaller doc_id, or further up in the same text.  Null ids
-    come first.  A blank line goes with the line before it.  Rows alike in id and text count as one and change alike.  Shorter
-    repeats stay.  Lines end at a line feed and must agree byte by byte.  Null and
-    empty texts stay as they are; a text that was repeated in full becomes empty.
+    A word goes when it lies in a passage of at least `min_words` words that also
+    occurs earlier: in a row with a smaller doc_id, or further up in the same text.
+    Null ids come first.  Passages may begin and end within lines.  Their words must
+    agree byte by byte; the space and line feeds between them may differ.  A line
+    without any words left goes, and a blank line goes with the line before it;
+    `removed_lines` counts these and the lines that lost some words.  Rows alike in
+    id and text count as one and change alike.  Shorter repeats stay.  Null and empty
+    texts stay as they are; a text that was repeated in full becomes empty.
     """
     found = sent_if_small(stored(repeated_runs(docs, min_words))).withColumnRenamed("row_key", "found_key")
     rows = docs.select(F.struct("*").alias("doc"), row_key().alias("key"))

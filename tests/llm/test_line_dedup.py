@@ -9,19 +9,18 @@ def without_repeats(texts: dict[int, str], least: int) -> dict[int, str]:
     """Looks up every run of enough words among all earlier ones."""
     seen, out = set(), {}
     for i in sorted(texts):
-        lines = texts[i].split("\n")
-        sizes = [len(line.split()) for line in lines]
-        drop = set()
-        for low in range(len(lines)):
-            for high in range(low + 1, len(lines) + 1):
-                if sizes[low] and sizes[high - 1] and sum(sizes[low:high]) >= least:
-                    run = tuple(lines[low:high])
-                    drop |= set(range(low, high)) if run in seen else set()
-                    seen.add(run)
-        for k in range(1, len(lines)):
-            if not sizes[k]:
-                drop = drop | {k} if k - 1 in drop else drop - {k}
-        out[i] = "\n".join(line for k, line in enumerate(lines) if k not in drop)
+        words, drop = texts[i].split(), set()
+        for low in range(len(words) - least + 1):
+            run = tuple(words[low : low + least])
+            drop |= set(range(low, low + least)) if run in seen else set()
+            seen.add(run)
+        kept, at, gone = [], 0, False
+        for line in texts[i].split("\n"):
+            left = [word for k, word in enumerate(line.split(), at) if k not in drop]
+            at += len(line.split())
+            gone = not left if line.split() else gone
+            kept += [] if gone else [" ".join(left)]
+        out[i] = "\n".join(kept)
     return out
 
 
@@ -42,3 +41,12 @@ def test_odd_rows(spark):
     assert len(got) == docs.count()
     assert all(r.text == r.doc.text for r in got if not r.removed_lines)
     assert drop_repeated_lines(docs.limit(0)).count() == 0
+
+
+def test_passages_within_longer_lines_go(spark):
+    passage = " ".join(f"p{k}" for k in range(55))
+    broken = passage.replace("p20 ", "p20\n")
+    texts = [f"one {passage} two", f"Three four {passage} five.\nSix", f"seven\neight {broken} nine", " ".join(passage.split()[:49])]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc.doc_id: (r.text, r.removed_lines) for r in drop_repeated_lines(docs).collect()}
+    assert got == {0: (texts[0], 0), 1: ("Three four five.\nSix", 1), 2: ("seven\neight\nnine", 2), 3: (texts[3], 0)}
