@@ -1,9 +1,9 @@
-"""Find texts that are identical, by merging sorted runs of digests in a tree.
+"""Find texts that are identical, by grouping their digests in rounds.
 
-Every input partition holds a run: one row per SHA-256 digest with the largest
-id seen and the number of rows.  In each round, groups of `FAN_IN` neighbouring
-runs merge into one, still with a single row per digest, so that a text which
-fills a third of the table reaches the last round as a handful of rows.
+Rows are first counted by SHA-256 digest and id.  In each round, groups of `FAN_IN`
+neighbouring partitions merge into one row per digest, with the largest id seen and
+the number of rows, so that a text which fills a third of the table reaches the last
+grouping, over all partitions, as a handful of rows.  Nothing is sorted.
 """
 
 from __future__ import annotations
