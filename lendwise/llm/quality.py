@@ -1,7 +1,7 @@
 """Score the quality of texts without any labels.
 
-Simple labellers vote on every document, or abstain: on symbols, capitals, word
-length, tables and repeated lines.  Expectation-maximisation over the counts of
+Simple labellers vote on every document, or abstain: on symbols, runs of symbols,
+capitals, word length and words without letters.  Expectation-maximisation over the counts of
 all vote patterns estimates how often each labeller is right, which gives every
 pattern a chance of being good text.  A linear scorer over hashed surface features
 learns these chances from a bounded sample and scores every text.
