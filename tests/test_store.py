@@ -72,6 +72,7 @@ def test_folder_tables_stream_like_single_files(spark, data_root, scratch):
     folder = os.path.join(scratch, "folder-tables")
     shutil.copytree(os.path.join(data_root, "sf0.001"), os.path.join(scratch, "file-tables"))
     shutil.copytree(os.path.join(data_root, "sf0.001"), folder, ignore=shutil.ignore_patterns("issued_status.parquet"))
+    os.chmod(folder, 0o755)  # the copied tables may be read-only
     loans = spark.read.parquet(os.path.join(data_root, "sf0.001", "issued_status.parquet"))
     loans.repartition(3).write.parquet(os.path.join(folder, "issued_status.parquet"))
     counts = [_rows(streams.stream_daily_loan_counts(spark, os.path.join(scratch, d))) for d in ("file-tables", "folder-tables")]
