@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from lendwise.llm.decontaminate import benchmark_overlaps
 from lendwise.llm.exact_dedup import duplicate_groups
+from lendwise.llm.language_id import identify_languages
+from lendwise.llm.lexical_search import search_documents
 from lendwise.llm.license_scan import scan_licenses
 from lendwise.llm.line_dedup import drop_repeated_lines
 from lendwise.llm.mixing import mix_sources
@@ -84,3 +86,13 @@ def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> Data
     """Every document without the runs of lines that an earlier one has."""
     found = drop_repeated_lines(_table(spark, data_dir, "documents"))
     return found.select(F.col("doc.doc_id").alias("doc_id"), "text", "removed_lines")
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents that share the most telling words with each benchmark item."""
+    return search_documents(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of each document, learned from labelled ones."""
+    return identify_languages(_table(spark, data_dir, "documents"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from lendwise.session import ensure_checkpoint_dir
 
@@ -21,15 +22,30 @@ def stored(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-BROADCAST_ROWS = 200_000
-"""Narrow rows up to this count (some tens of MB) may be sent to every executor."""
+BROADCAST_BYTES = 8 << 20
+"""Stored rows of up to this size may be sent to every executor."""
+
+
+def _width(column: Column, kind: DataType) -> Column:
+    """About how many bytes a value takes."""
+    if isinstance(kind, (StringType, BinaryType)):
+        size = F.octet_length(column) + 8
+    elif isinstance(kind, ArrayType) and isinstance(kind.elementType, StringType):
+        size = F.octet_length(F.array_join(column, "")) + 8 * F.size(column)
+    elif isinstance(kind, ArrayType):
+        size = 8 * F.size(column)
+    elif isinstance(kind, StructType):
+        size = sum((_width(column[f.name], f.dataType) for f in kind), F.lit(0))
+    else:
+        size = F.lit(8)
+    return F.coalesce(size, F.lit(8)).cast("long")
 
 
 def sent_if_small(df: DataFrame) -> DataFrame:
-    """`df`, which must be stored already, marked for broadcast if it has few rows;
+    """`df`, which must be stored already, marked for broadcast if it takes few bytes;
     else unchanged, so that joins with it shuffle."""
-    few = df.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS
-    return F.broadcast(df) if few else df
+    total = df.agg(F.sum(sum((_width(F.col(f.name), f.dataType) for f in df.schema), F.lit(0)))).first()[0]
+    return F.broadcast(df) if (total or 0) <= BROADCAST_BYTES else df
 
 
 def rows_with(docs: DataFrame, keys: DataFrame, how: str = "left_semi") -> DataFrame:
