@@ -14,6 +14,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 SLICE_BYTES = 1 << 20
+SMALL_SLICE = 1 << 18
+"""For work that needs many bytes of memory for each byte of text."""
 
 WHITESPACE = np.array([0x20, *range(0x09, 0x0E)])
 """Bytes that part words when punctuation belongs to words."""
@@ -67,7 +69,7 @@ def byte_codes(data: np.ndarray, lower: bool = False) -> np.ndarray:
     return (_LOWER_CODES if lower else _BYTE_CODES)[data]
 
 
-def text_slices(batch: pa.RecordBatch, column: str = "text") -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+def text_slices(batch: pa.RecordBatch, column: str = "text", size: int = SLICE_BYTES) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """Slices of the batch, each with its texts' UTF-8 bytes and the offset of each
     text in them.  A null text counts as an empty one."""
     texts = batch.column(batch.schema.get_field_index(column))
@@ -81,7 +83,7 @@ def text_slices(batch: pa.RecordBatch, column: str = "text") -> Iterator[tuple[p
     data = np.frombuffer(data, dtype=np.uint8) if data is not None else np.zeros(0, dtype=np.uint8)
     first = 0
     while first < len(texts):
-        last = int(np.searchsorted(offsets, offsets[first] + SLICE_BYTES, side="right")) - 1
+        last = int(np.searchsorted(offsets, offsets[first] + size, side="right")) - 1
         last = min(max(last, first + 1), len(texts))
         at = offsets[first : last + 1]
         yield batch.slice(first, last - first), data[at[0] : at[-1]], at - at[0]

@@ -28,7 +28,7 @@ SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
 def words_of(text: Column) -> Column:
-    return F.split(F.lower(text), SEPARATORS)
+    return F.array_remove(F.split(F.lower(text), SEPARATORS), "")
 
 
 def _seeds(df: DataFrame, key: str, masks: Sequence[str]) -> DataFrame:
@@ -56,7 +56,7 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, min_words: int = M
     all their words agree.  Null and empty texts match nothing.
     Rows alike in id and text count as one; other columns are ignored.
     """
-    items = stored(benchmark.select("item_id", F.array_remove(words_of(F.col("text")), "").alias("item"))
+    items = stored(benchmark.select("item_id", words_of(F.col("text")).alias("item"))
                    .filter("size(item) > 0").distinct()
                    .withColumn("item_key", F.xxhash64("item_id", "item")))
     words = items.select("item_key", F.col("item").alias("words"))
@@ -66,18 +66,22 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, min_words: int = M
         seeds = seeds.union(_seeds(words.filter(F.size("words") == n), "item_key", ["1" * n]))
     seeds = stored(seeds.withColumnRenamed("place", "item_place"))
     texts = docs.select("doc_id", "text", row_key().alias("row_key"))
-    hits = stored(_seeds(texts.select("row_key", words_of(F.col("text")).alias("words")), "row_key", [*MASKS, *("1" * n for n in short)])
-                  .join(sent_if_small(seeds), "seed")
-                  .select("row_key", "item_key", (F.col("place") - F.col("item_place")).alias("shift")).distinct())
+    hits = (_seeds(texts.select("row_key", words_of(F.col("text")).alias("words")), "row_key", [*MASKS, *("1" * n for n in short)])
+            .join(sent_if_small(seeds), "seed")
+            .select("row_key", "item_key", (F.col("place") - F.col("item_place")).alias("shift")).distinct())
+    # a text meets all of its hits at once
+    by_text = stored(hits.join(sent_if_small(items), "item_key").groupBy("row_key")
+                     .agg(F.collect_list(F.struct("item_key", "item_id", "item", "shift")).alias("hits")))
 
     agreeing = F.expr("""filter(
         sequence(greatest(0, -shift), least(size(item), size(words) - shift) - 1),
         j -> words[j + shift] = item[j])""")
     needed = F.when(F.size("item") < MIN_ALTERED, F.size("item")).otherwise(
         F.least(F.lit(min_words), F.ceil(F.size("item") * min_share)))
-    found = (texts.join(sent_if_small(hits), "row_key")
-             .withColumn("words", words_of(F.col("text"))).drop("text")
-             .join(sent_if_small(items), "item_key")
+    found = (texts.join(sent_if_small(by_text), "row_key")
+             .select("row_key", "doc_id", words_of(F.col("text")).alias("words"), "hits")
+             .select("row_key", "doc_id", "words", F.explode("hits").alias("hit"))
+             .select("row_key", "doc_id", "words", "hit.*")
              .withColumn("agreeing", agreeing)
              .withColumn("matched_words", F.size("agreeing"))
              .withColumn("item_words", F.size("item"))

@@ -224,7 +224,7 @@ def identify_languages(docs: DataFrame, vocabulary: str | None = None) -> DataFr
         table = pieces.table()
         for batch in batches:
             for part, data, at in text_slices(batch):
-                symbols, row, offsets = word_rows(data, at)
+                symbols, row, offsets = word_rows(data, at)  # words that repeat are looked up once
                 by_word = np.log(word_chances(symbols, table, pieces, chances))
                 sums = np.zeros((len(row) + 1, len(languages)))
                 np.cumsum(by_word[row], axis=0, out=sums[1:])

@@ -6,8 +6,9 @@ the same place.  Neighbouring windows with the same anchor form a stretch.
 
 Stretches with an anchor found more than once are compared whole; copies inside a
 longer passage end here.  Where stretches differ around the same anchor, the first
-of each kind is compared window by window, which extends a match word by word up to
-where it ends.  Every window but its first occurrence is deleted.
+of each kind is sent to that anchor once, with the hashes of its windows, and matches
+are extended from there word by word to both sides up to where they end.  Every window
+but its first occurrence is deleted.
 """
 
 from __future__ import annotations
@@ -22,11 +23,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lendwise.llm.arrow_text import WHITESPACE, Words, byte_codes, mix, prefix_hash, range_hash, text_slices
+from lendwise.llm.arrow_text import SMALL_SLICE, WHITESPACE, Words, byte_codes, mix, prefix_hash, range_hash, text_slices
 from lendwise.llm.rows import row_key, sent_if_small, stored
 
 MIN_WORDS = 50
 GRAM = 8
+STRETCHES_TOGETHER = 20_000
+"""An anchor with more stretches is split: each part of it compares some of their windows."""
+WINDOWS_TOGETHER = 1_000_000
+WINDOW = np.dtype([("hash", "<u8"), ("offset", "<u2")])
+"""A window and its place in the stretch."""
 WORD = re.compile(rb"[^\x09-\x0D ]+")
 
 
@@ -61,7 +67,7 @@ def _stretches(texts: DataFrame, min_words: int) -> DataFrame:
     """All stretches of `texts` (row_key, doc_id, text): low is the first word, n the number of windows."""
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part, data, at in text_slices(batch):
+            for part, data, at in text_slices(batch, size=SMALL_SLICE):
                 text, low, sizes, anchors, contents, _ = word_stretches(data, at, min_words)
                 rows = part.select([0, 1]).take(pa.array(text))
                 yield pa.RecordBatch.from_arrays(
@@ -72,22 +78,62 @@ def _stretches(texts: DataFrame, min_words: int) -> DataFrame:
     return texts.mapInArrow(find, "row_key long, doc_id long, low int, n int, anchor long, contents long")
 
 
-def _windows(texts: DataFrame, min_words: int) -> DataFrame:
-    """The windows of those stretches of `texts` (row_key, doc_id, text, lows) that begin at one of `lows`."""
+def _windows(texts: DataFrame, min_words: int, parts: int) -> DataFrame:
+    """The windows of those stretches of `texts` (row_key, doc_id, text, lows, pieces) that begin at one
+    of `lows`.  Stretches with the same anchor go to the same part, or its windows to as many as `pieces` says."""
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part, data, at in text_slices(batch):
-                text, low, sizes, _, _, windows = word_stretches(data, at, min_words)
+            for part, data, at in text_slices(batch, size=SMALL_SLICE):
+                text, low, sizes, anchors, _, hashes = word_stretches(data, at, min_words)
                 lows = part.column(3)
                 wanted = np.repeat(np.arange(len(lows)), lows.value_lengths().to_numpy()) << 32 | lows.flatten().to_numpy()
-                chosen = np.repeat(np.isin(text << 32 | low, wanted), sizes)
-                place = np.arange(len(windows)) + np.repeat(low - np.cumsum(sizes) + sizes, sizes)
-                rows = part.select([0, 1]).take(pa.array(np.repeat(text, sizes)[chosen]))
+                order = np.argsort(wanted)
+                known, pieces = wanted[order], part.column(4).flatten().to_numpy()[order]
+                place = np.minimum(np.searchsorted(known, text << 32 | low), len(known) - 1)
+                chosen = known[place] == text << 32 | low
+                stretch = np.repeat(np.arange(len(sizes)), sizes)
+                windows = np.empty(len(hashes), dtype=WINDOW)
+                windows["hash"], windows["offset"] = hashes, np.arange(len(hashes)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+                kept = np.flatnonzero(chosen[stretch])
+                stretch, windows = stretch[kept], windows[kept]
+                piece = windows["hash"] % pieces[place[stretch]].astype(np.uint64)
+                order = np.lexsort((windows["offset"], piece, stretch))
+                stretch, piece, windows = stretch[order], piece[order], windows[order]
+                new = np.flatnonzero(np.append(True, (stretch[1:] != stretch[:-1]) | (piece[1:] != piece[:-1]))[: len(stretch)])
+                some = stretch[new]
+                rows = part.select([0, 1]).take(pa.array(text[some]))
+                ends = np.append(new, len(windows)).astype(np.int32) * WINDOW.itemsize
                 yield pa.RecordBatch.from_arrays(
-                    [rows.column(0), rows.column(1), pa.array(place[chosen].astype(np.int32)), pa.array(windows[chosen].view(np.int64))],
-                    ["row_key", "doc_id", "low", "window"])
-
-    return texts.mapInArrow(find, "row_key long, doc_id long, low int, window long")
+                    [pa.array((mix(anchors[some] + piece[new]) % np.uint64(parts)).astype(np.int64)), rows.column(0), rows.column(1),
+                     pa.array(low[some].astype(np.int32)),
+                     pa.Array.from_buffers(pa.binary(), len(new), [None, pa.py_buffer(ends), pa.py_buffer(windows)])],
+                    ["part", "row_key", "doc_id", "low", "windows"])
+
+    return texts.mapInArrow(find, "part long, row_key long, doc_id long, low int, windows binary")
+
+
+def _repeats(stretches: pa.Table, min_words: int) -> pa.Table:
+    """row_key, low and high of the words in windows that another stretch, or an earlier place, has first."""
+    stretches = stretches.sort_by([("row_key", "ascending"), ("low", "ascending")])
+    ids = stretches["doc_id"]
+    order = np.lexsort((ids.fill_null(0).to_numpy(), ids.is_valid().to_numpy()))  # keeps the order of equal ids
+    rank = np.empty(len(order), dtype=np.int64)
+    rank[order] = np.arange(len(order))
+    packed = stretches["windows"].to_pylist()
+    windows = np.frombuffer(b"".join(packed), dtype=WINDOW)
+    stretch = np.repeat(np.arange(len(packed)), [len(x) // WINDOW.itemsize for x in packed])
+    place, hashes = rank[stretch] << 16 | windows["offset"], windows["hash"]
+    order = np.lexsort((place, hashes))
+    later = np.zeros(len(order), dtype=bool)
+    later[order[1:]] = hashes[order[1:]] == hashes[order[:-1]]
+    at = np.flatnonzero(later)
+    begins = np.append(True, (stretch[at[1:]] != stretch[at[:-1]]) | (place[at[1:]] != place[at[:-1]] + 1))[: len(at)]
+    first = np.flatnonzero(begins)
+    last = np.append(first[1:], len(at))[: len(first)] - 1
+    low = stretches["low"].to_numpy()[stretch[at[first]]]
+    return pa.table({"row_key": stretches["row_key"].take(pa.array(stretch[at[first]])),
+                     "low": pa.array((low + windows["offset"][at[first]]).astype(np.int32)),
+                     "high": pa.array((low + windows["offset"][at[last]] + min_words).astype(np.int32))})
 
 
 def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
@@ -97,21 +143,21 @@ def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     several = F.count(F.lit(1)).alias("times")
     texts = docs.select(row_key().alias("row_key"), F.col("doc_id").cast("long").alias("doc_id"), "text")
     marks = stored(_stretches(texts, min_words))
-    shared = (marks.groupBy("anchor").agg(several, (F.min("contents") != F.max("contents")).alias("varied"))
-              .filter("times > 1").select("anchor", "varied"))
+    pieces = F.when(F.min("contents") != F.max("contents"), F.ceil(F.count(F.lit(1)) / STRETCHES_TOGETHER)).otherwise(0).cast("int")
+    shared = marks.groupBy("anchor").agg(several, pieces.alias("pieces")).filter("times > 1").select("anchor", "pieces")
     near = stored(marks.join(sent_if_small(stored(shared)), "anchor").drop("anchor"))
-    first = stored(near.groupBy("contents", "varied").agg(F.min(place).alias("first"), several))
+    first = stored(near.groupBy("contents", "pieces", "n").agg(F.min(place).alias("first"), several))
     copies = (near.join(sent_if_small(stored(first.filter("times > 1").select("contents", "first"))), "contents")
               .filter(place > F.col("first"))
               .select("row_key", "low", (F.col("low") + F.col("n") + min_words - 1).alias("high")))
 
-    kinds = stored(first.filter("varied").groupBy("first.row_key").agg(F.collect_list("first.low").alias("lows")))
-    windows = stored(_windows(texts.join(sent_if_small(kinds), "row_key").select("row_key", "doc_id", "text", "lows"), min_words))
-    earliest = stored(windows.groupBy("window").agg(F.min(place).alias("first"), several)
-                      .filter("times > 1").select("window", "first"))
-    parts = (windows.join(sent_if_small(earliest), "window").filter(place > F.col("first"))
-             .select("row_key", "low", (F.col("low") + min_words).alias("high")))
-    return (copies.union(parts).groupBy("row_key").agg(F.sort_array(F.collect_set(F.struct("low", "high"))).alias("runs"))
+    varied = first.filter("pieces > 0")
+    parts = -(-(varied.agg(F.sum("n")).first()[0] or 1) // WINDOWS_TOGETHER)
+    kinds = stored(varied.groupBy("first.row_key").agg(F.collect_list(F.struct("first.low", "pieces")).alias("kinds"))
+                   .select("row_key", "kinds.low", "kinds.pieces"))
+    windows = _windows(texts.join(sent_if_small(kinds), "row_key").select("row_key", "doc_id", "text", "low", "pieces"), min_words, parts)
+    within = windows.groupBy("part").applyInArrow(lambda table: _repeats(table, min_words), "row_key long, low int, high int")
+    return (copies.union(within).groupBy("row_key").agg(F.sort_array(F.collect_set(F.struct("low", "high"))).alias("runs"))
             .select("row_key", F.flatten(F.transform("runs", lambda r: F.array(r["low"], r["high"]))).alias("drops")))
 
 
@@ -144,7 +190,7 @@ def _cut(text: str, runs: np.ndarray) -> tuple[str, int]:
 
 @F.pandas_udf(StructType().add("text", "string").add("lines", "integer"))
 def _without(texts: pd.Series, drops: pd.Series) -> pd.DataFrame:
-    cut = [(text, 0) if runs is None else _cut(text, runs) for text, runs in zip(texts, drops, strict=True)]
+    cut = [(None, 0) if runs is None else _cut(text, runs) for text, runs in zip(texts, drops, strict=True)]
     return pd.DataFrame({"text": [text for text, _ in cut], "lines": pd.Series([n for _, n in cut], dtype="int32")})
 
 
@@ -164,5 +210,6 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFram
     found = sent_if_small(stored(repeated_runs(docs, min_words))).withColumnRenamed("row_key", "found_key")
     rows = docs.select(F.struct("*").alias("doc"), row_key().alias("key"))
     return (rows.join(found, F.col("key") == F.col("found_key"), "left")
-            .withColumn("left", _without(F.col("doc.text"), F.col("drops")))
-            .select("doc", "left.text", F.col("left.lines").alias("removed_lines")))
+            # texts that lose nothing don't go through Python
+            .withColumn("left", _without(F.when(F.col("drops").isNotNull(), F.col("doc.text")), F.col("drops")))
+            .select("doc", F.coalesce("left.text", "doc.text").alias("text"), F.col("left.lines").alias("removed_lines")))

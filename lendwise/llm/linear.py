@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from lendwise.llm.arrow_text import (
     NON_LETTERS,
+    SMALL_SLICE,
     WHITESPACE,
     Words,
     byte_codes,
@@ -139,7 +140,7 @@ def score_texts(docs: DataFrame, features: Features, weights: np.ndarray, bias:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part, data, at in text_slices(batch):
+            for part, data, at in text_slices(batch, size=SMALL_SLICE):
                 buckets, offsets, counts = features(data, at)
                 scores = sigmoid(segment_sums(model.value[buckets].astype(np.float64), offsets) / _scale(counts) + bias)
                 kept = [k for k, name in enumerate(part.schema.names) if name != "text"]

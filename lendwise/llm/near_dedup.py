@@ -22,11 +22,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendwise.llm.arrow_text import WHITESPACE, Words, mix, text_slices
+from lendwise.llm.arrow_text import SMALL_SLICE, WHITESPACE, Words, mix, text_slices
 from lendwise.llm.graph import components
 from lendwise.llm.rows import row_key, sent_if_small, stored
 
-BANDS, ROWS = 24, 4
+BANDS, ROWS = 42, 6
 BATCH = 24
 MISS = 1e-6
 BLOCK_SHINGLES = 1_000_000
@@ -41,7 +41,7 @@ _ODD = _rng.integers(0, 1 << 31, _K, dtype=np.uint32) * np.uint32(2) + np.uint32
 def shingle_sets(batch: pa.RecordBatch, size: int) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """For slices of the batch: the sorted distinct shingle hashes of each text, one
     text after the other, and their offsets."""
-    for part, data, at in text_slices(batch):
+    for part, data, at in text_slices(batch, size=SMALL_SLICE):
         words = Words(data, at, WHITESPACE)
         n = len(words.hashes)
         rolled = np.zeros(n, dtype=np.uint64)

@@ -30,8 +30,8 @@ def _width(column: Column, kind: DataType) -> Column:
     """About how many bytes a value takes."""
     if isinstance(kind, (StringType, BinaryType)):
         size = F.octet_length(column) + 8
-    elif isinstance(kind, ArrayType) and isinstance(kind.elementType, StringType):
-        size = F.octet_length(F.array_join(column, "")) + 8 * F.size(column)
+    elif isinstance(kind, ArrayType) and isinstance(kind.elementType, (StringType, BinaryType, ArrayType, StructType)):
+        size = F.aggregate(column, F.lit(8).cast("long"), lambda total, value: total + _width(value, kind.elementType))
     elif isinstance(kind, ArrayType):
         size = 8 * F.size(column)
     elif isinstance(kind, StructType):

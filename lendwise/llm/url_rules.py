@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lendwise.llm.rows import stored
+
 PREFIX_DIGITS = 8
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -57,7 +59,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
                 .withColumn("digest_start", F.substring("digest", 1, PREFIX_DIGITS)))
     keyed = (rules.withColumn("rule_digest", F.sha2("rule", 256))
              .withColumn("digest_start", F.substring("rule_digest", 1, PREFIX_DIGITS)))
-    best = (expanded.join(keyed, "digest_start").filter("digest = rule_digest")
+    # stored, so that the join below shuffles both sides and the pages of a very large host can be split
+    best = stored(expanded.join(keyed, "digest_start").filter("digest = rule_digest")
             .groupBy("host", "path_start")
             .agg(F.max(F.struct(F.length("rule"), "rule", "verdict")).alias("best"))
             .select("host", "path_start", "best.rule", "best.verdict"))

@@ -55,11 +55,20 @@ def test_masks_meet_any_thirteen_of_twenty_words():
 
 
 def test_short_items_count_where_all_their_words_agree(spark):
-    texts = ["x one two three y", "ONE, two: three", "one two x three", "x a b c d e f g h", "a b c d e f g x", "six", "x six"]
+    texts = ["x one two three y", "ONE, two: three", "one two x three", "x a b c d e f g h", "a b c d e f g x", "six", "x six", "(one) two three", "...x, one two three"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     benchmark = spark.createDataFrame([(3, "One two three?"), (8, "a b c d e f g h"), (1, "six")], "item_id long, text string")
     got = benchmark_overlaps(docs, benchmark).select("doc_id", "item_id", "matched_words", "first_word").collect()
-    assert sorted(map(tuple, got)) == [(0, 3, 3, 1), (1, 3, 3, 0), (3, 8, 8, 1), (5, 1, 1, 0), (6, 1, 1, 1)]
+    assert sorted(map(tuple, got)) == [(0, 3, 3, 1), (1, 3, 3, 0), (3, 8, 8, 1), (5, 1, 1, 0), (6, 1, 1, 1), (7, 3, 3, 0), (8, 3, 3, 1)]
+
+
+def test_a_long_text_with_many_hits(spark):
+    item = [f"i{k}" for k in range(15)]
+    text = " ".join(" ".join([f"x{k}", *item]) for k in range(3000))
+    docs = spark.createDataFrame([(1, text), (2, "i1 i2 i3")], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")
+    got = benchmark_overlaps(docs, benchmark).select("doc_id", "item_id", "matched_words", "first_word").collect()
+    assert list(map(tuple, got)) == [(1, 7, 15, 1)]
 
 
 def test_scattered_agreement_with_a_long_item_is_no_match(spark):

@@ -1,7 +1,9 @@
 import random
 
+import pytest
 from corpus import SCHEMA, corpus
 
+from lendwise.llm import line_dedup
 from lendwise.llm.line_dedup import drop_repeated_lines
 
 
@@ -24,7 +26,10 @@ def without_repeats(texts: dict[int, str], least: int) -> dict[int, str]:
     return out
 
 
-def test_later_runs_go_whole(spark):
+@pytest.mark.parametrize("together", [20_000, 2])
+def test_later_runs_go_whole(spark, monkeypatch, together):
+    monkeypatch.setattr(line_dedup, "STRETCHES_TOGETHER", together)
+    monkeypatch.setattr(line_dedup, "WINDOWS_TOGETHER", 100 * together)
     rng = random.Random(2)
     pool = [" ".join(f"{rng.choice('abcdef')}{k}" for _ in range(rng.choice([0, 1, 4, 8, 60]))) for k in range(40)]
     texts = {i: "\n".join(pool[(start + k) % 40] if rng.random() < 0.9 else f"own {i} {k}" for k in range(rng.randint(1, 15)))
