@@ -72,13 +72,21 @@ STAGES = [
 ]
 
 
+def _delete(spark: SparkSession, folder: str) -> None:
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All stages over the documents table.  Each result is written as Parquet to a new
-    folder beside the checkpoints and read back, so a lost executor costs one stage."""
+    folder beside the checkpoints and read back, so a lost executor costs one stage.
+    A stage's folder goes once the next one is written; the last stays."""
     folder = f"{ensure_checkpoint_dir(spark)}/corpus-{uuid.uuid4()}"
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for number, (_, stage) in enumerate(STAGES):
         path = f"{folder}/{number}"
         stage(spark, docs, sf_dir).write.parquet(path)
         docs = spark.read.parquet(path)
+        if number:
+            _delete(spark, f"{folder}/{number - 1}")
     return docs
