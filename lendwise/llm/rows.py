@@ -22,7 +22,7 @@ def stored(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-BROADCAST_BYTES = 8 << 20
+BROADCAST_BYTES = 64 << 20
 """Stored rows of up to this size may be sent to every executor."""
 
 
