@@ -19,6 +19,7 @@ from lendwise.functions.columns import as_date, trimmed_length
 from lendwise.operators.checks import CASCADING, delete_blockers
 from lendwise.operators.reports import BOOK_COLUMNS, MEMBER_COLUMNS
 from lendwise.schema import BOOKS, FOREIGN_KEYS, SPECS, TableSpec
+from lendwise.session import ensure_checkpoint_dir
 
 
 @dataclass
@@ -126,6 +127,27 @@ def update_rows(df: DataFrame, predicate, values: dict, spec: TableSpec | None =
                            for c, v in values.items()})
 
 
+@dataclass
+class Update:
+    """Outcome of an all-or-nothing update."""
+
+    table: DataFrame          # the resulting table
+    violations: DataFrame     # rows that the update would have broken, with a reason
+    accepted: bool
+
+
+def update_checked(df: DataFrame, predicate: Column, values: dict, spec: TableSpec,
+                   parents: Mapping[str, DataFrame] | None = None) -> Update:
+    """Set columns like `update_rows`, but change nothing if any changed row would then break a rule of
+    the table: the rules of an insert, with the rows that stay as they are as the table."""
+    hit = F.coalesce(predicate, F.lit(False))
+    rest = df.where(~hit).select(*spec.columns)
+    changed = update_rows(df.where(hit), F.lit(True), values).select(*spec.columns)
+    violations = row_violations(rest, changed, spec, parents)
+    accepted = violations.isEmpty()
+    return Update(rest.unionByName(changed) if accepted else df.select(*spec.columns), violations, accepted)
+
+
 def delete_rows(df: DataFrame, predicate) -> DataFrame:
     """Remove the rows where `predicate` is true; a row where it is null stays."""
     return df.where(~F.coalesce(predicate, F.lit(False)))
@@ -264,8 +286,9 @@ def dedupe_by_key(df: DataFrame, key: str) -> Deduped:
 
     One aggregation by key finds both: all rows of a key are alike if its least
     row equals its greatest."""
+    ensure_checkpoint_dir(df.sparkSession)
     row = F.struct(*df.columns)
-    per_key = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.min(row).alias("_least"), F.max(row).alias("_greatest"))
+    per_key = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.min(row).alias("_least"), F.max(row).alias("_greatest")).checkpoint()
     alike = F.col("_least").eqNullSafe(F.col("_greatest"))
     conflicting = per_key.where(~alike).select(key)
     return Deduped(

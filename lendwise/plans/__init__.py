@@ -1,8 +1,8 @@
 """Named jobs over a data folder, each a function of (spark, data_dir)."""
 
-from lendwise.plans import jobs, loading, queries, runs, streams
+from lendwise.plans import jobs, loading, queries, runs, streams, upkeep
 
-MODULES = (queries, jobs, loading, runs, streams)
+MODULES = (queries, jobs, loading, runs, streams, upkeep)
 
 
 def job(name: str):

@@ -96,6 +96,7 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._written: set[str] = set()
 
     @classmethod
     def for_data(cls, spark: SparkSession, data_dir: str) -> "TableStore":
@@ -118,15 +119,28 @@ class TableStore:
     def _commit_log(self) -> str:
         return f"{self.root}/_commits"
 
+    def new_path(self, name: str) -> str:
+        """A folder for a table that nothing has used before."""
+        return f"{self.root}/{name}/{uuid.uuid4().hex}"
+
     def write_unpublished(self, tables: Mapping[str, DataFrame],
                           partition_by: Mapping[str, list[str]] | None = None) -> dict[str, list[str]]:
         """Write tables into new folders; returns the paths of each, for `commit`."""
         paths = {}
         for name, df in tables.items():
-            paths[name] = [f"{self.root}/{name}/{uuid.uuid4().hex}"]
+            paths[name] = [self.new_path(name)]
             df.write.partitionBy(*(partition_by or {}).get(name, [])).parquet(paths[name][0])
+            self._written.add(paths[name][0])
         return paths
 
+    def discard(self, paths: list[str]) -> None:
+        """Delete folders of tables that this store object wrote itself and that no table needs any
+        longer, such as the steps between in a long run.  Other paths are left alone."""
+        for path in self._written.intersection(paths):
+            folder = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+            self._written.remove(path)
+
     def commit(self, paths: Mapping[str, list[str] | None], version: str | None) -> None:
         """Make the data under these paths the current state of their tables, in one record."""
         self.commit_in_order([(version, paths)])

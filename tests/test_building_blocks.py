@@ -132,6 +132,20 @@ def test_update_fails_on_values_that_do_not_fit(spark):
         changes.update_rows(members, is_ann, {"member_id": F.lit(None).cast("string")}, MEMBERS).collect()
 
 
+def test_update_is_refused_whole_for_repeated_keys_and_unknown_references(spark):
+    members = load_rows(spark, [("C1", "Ann"), ("C2", "Bo")], ["member_id", "member_name"], MEMBERS)
+    taken = changes.update_checked(members, F.col("member_id") == "C1", {"member_id": "C2"}, MEMBERS)
+    both = changes.update_checked(members, F.lit(True), {"member_id": "C3"}, MEMBERS)
+    assert not taken.accepted and not both.accepted and _rows(taken.table) == _rows(members)
+    assert [r.reason for r in taken.violations.collect()] == ["member_id already in members"]
+    assert {r.reason for r in both.violations.collect()} == {"member_id repeated in batch"}
+    loans = load_rows(spark, [("L1", "C1"), ("L2", "C1"), ("L3", None)], ["issued_id", "issued_member_id"], ISSUED_STATUS)
+    moved = changes.update_checked(loans, F.col("issued_member_id") == "C1", {"issued_member_id": "C2"}, ISSUED_STATUS, {"members": members})
+    assert moved.accepted and sorted(str(r.issued_member_id) for r in moved.table.collect()) == ["C2", "C2", "None"]
+    unknown = changes.update_checked(loans, F.col("issued_id") != "L3", {"issued_member_id": "C9"}, ISSUED_STATUS, {"members": members})
+    assert not unknown.accepted and unknown.violations.count() == 2
+
+
 def test_delete_is_blocked_by_returns_and_takes_fines_along(spark):
     tables = {
         "issued_status": load_rows(spark, [("L1",), ("L2",)], ["issued_id"], ISSUED_STATUS),
