@@ -158,7 +158,7 @@ def top_employees(
     """Top `k` employees by rental revenue among those with at least `min_loans`
     loans; a null revenue ranks first and ties go to the smaller emp_id."""
     counts = loans_per_isbn(issued.where(F.col("issued_emp_id").isNotNull()), "issued_emp_id")
-    counts = counts.join(employees.select("emp_id"), counts["issued_emp_id"] == F.col("emp_id"), "left_semi")
+    counts = counts.join(employees.select("emp_id"), counts["issued_emp_id"] == F.col("emp_id"))  # repeated rows count each time
     pairs = _priced(counts, books)
     return (pairs.groupBy(F.col("issued_emp_id").alias("emp_id"))
             .agg(F.sum("_loans").cast("long").alias("books_issued"),

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendwise.functions.columns import as_date
+from lendwise.session import ensure_checkpoint_dir
 from lendwise.operators.changes import dedupe_by_key
 from lendwise.schema import AMOUNT_SUM
 
@@ -25,9 +26,10 @@ def split_closed_loans(issued: DataFrame, returns: DataFrame, fines: DataFrame,
 
     A loan is closed when it was returned and each of its rows has an issue date
     before `cutoff`.  Its returns and fines go with it, so no reference breaks."""
+    ensure_checkpoint_dir(issued.sparkSession)
     dated_before = F.coalesce(F.col("issued_date") < F.lit(as_date(cutoff)), F.lit(False))
     closed = (issued.groupBy("issued_id").agg(F.bool_and(dated_before).alias("_old")).where("_old")
-              .join(returns.select("issued_id"), "issued_id", "left_semi").select("issued_id"))
+              .join(returns.select("issued_id"), "issued_id", "left_semi").select("issued_id").checkpoint())
     tables = {"issued_status": issued, "return_status": returns, "fines": fines}
     return Split(
         archived={name: df.join(closed, "issued_id", "left_semi").select(*df.columns) for name, df in tables.items()},
