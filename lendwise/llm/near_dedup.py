@@ -16,6 +16,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -70,6 +71,7 @@ def signatures(shingles: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return out
 
 
+@cache
 def least_matches(threshold: float, miss: float = MISS) -> list[tuple[int, int]]:
     """(values compared, matches needed) after each batch: with fewer, the posterior
     chance that the similarity reaches the threshold is under `miss`, from a uniform prior."""
