@@ -1,9 +1,10 @@
-"""Find texts that are identical, by grouping their digests in rounds.
+"""Find texts that are identical, by merging sorted runs of their digests.
 
-Rows are first counted by SHA-256 digest and id.  In each round, groups of `FAN_IN`
-neighbouring partitions merge into one row per digest, with the largest id seen and
-the number of rows, so that a text which fills a third of the table reaches the last
-grouping, over all partitions, as a handful of rows.  Nothing is sorted.
+Each input partition gives one run: its SHA-256 digests in order, each with the
+largest id that has it and the number of rows.  In every round the runs of `FAN_IN`
+neighbouring partitions merge into one, until a single run is left.  Every merge is
+spread over many tasks by digest, and a text which fills a third of the table takes
+one row in each run.
 """
 
 from __future__ import annotations
@@ -14,10 +15,16 @@ from pyspark.sql import functions as F
 from lendwise.llm.rows import stored
 
 FAN_IN = 16
-ROUNDS = 2
 
 
-def duplicate_groups(docs: DataFrame, fan_in: int = FAN_IN, rounds: int = ROUNDS) -> DataFrame:
+def _merged(runs: DataFrame) -> DataFrame:
+    """One row per run and digest.  The largest value of a struct is found by a sort
+    aggregation: rows are sorted and merged before they are sent, and again on arrival."""
+    return (runs.groupBy("run", "digest", "n_bytes")
+            .agg(F.max("top").alias("top"), F.sum("copies").alias("copies")))
+
+
+def duplicate_groups(docs: DataFrame, fan_in: int = FAN_IN) -> DataFrame:
     """doc_id, keep_id, group_size, kept and text_sha256 of every row of `docs`
     (doc_id, text).
 
@@ -28,19 +35,20 @@ def duplicate_groups(docs: DataFrame, fan_in: int = FAN_IN, rounds: int = ROUNDS
     """
     text = F.coalesce("text", F.lit(""))
     rows = docs.select("doc_id", F.unhex(F.sha2(text, 256)).alias("digest"), F.octet_length(text).alias("n_bytes"))
-    per_id = rows.groupBy("digest", "n_bytes", "doc_id").agg(F.count(F.lit(1)).alias("copies"))
 
-    runs = per_id.withColumn("run", F.spark_partition_id())
-    for _ in range(rounds):
-        runs = (runs.withColumn("run", F.floor(F.col("run") / fan_in))
-                .groupBy("run", "digest", "n_bytes")
-                .agg(F.max("doc_id").alias("doc_id"), F.sum("copies").alias("copies")))
+    last = docs.select(F.spark_partition_id().alias("run")).agg(F.max("run")).first()[0] or 0
+    runs = rows.select(F.spark_partition_id().alias("run"), "digest", "n_bytes",
+                       F.struct("doc_id").alias("top"), F.lit(1).cast("long").alias("copies"))
+    while last >= fan_in:
+        runs = _merged(runs.withColumn("run", F.floor(F.col("run") / fan_in)))
+        last //= fan_in
     # stored, so that the join below shuffles both sides and a very large group can be split
-    groups = stored(runs.groupBy("digest", "n_bytes")
-                    .agg(F.max("doc_id").alias("keep_id"), F.sum("copies").alias("group_size")))
+    groups = stored(_merged(runs.withColumn("run", F.lit(0)))
+                    .select("digest", "n_bytes", F.col("top.doc_id").alias("keep_id"), F.col("copies").alias("group_size")))
 
     first = F.col("copy") == 1
-    return (per_id.join(groups, ["digest", "n_bytes"])
+    return (rows.groupBy("digest", "n_bytes", "doc_id").agg(F.count(F.lit(1)).alias("copies"))
+            .join(groups, ["digest", "n_bytes"])
             .withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies")))
             .select("doc_id", "keep_id", "group_size",
                     (first & F.col("doc_id").eqNullSafe(F.col("keep_id"))).alias("kept"),

@@ -19,7 +19,7 @@ def test_groups_equal_those_of_a_dictionary(spark):
             want[i, keep, len(ids), n == 0, digest] += 1
     for partitions in (1, 40):
         docs = spark.createDataFrame(rows, SCHEMA).repartition(partitions)
-        assert Counter(map(tuple, duplicate_groups(docs, fan_in=3, rounds=3).collect())) == want
+        assert Counter(map(tuple, duplicate_groups(docs, fan_in=3).collect())) == want
 
 
 def test_empty_table(spark):
