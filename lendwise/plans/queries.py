@@ -13,7 +13,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendwise.operators import analytics, checkout, checks, estimates, fines, models, reports
+from lendwise.operators import analytics, checkout, checks, estimates, fines, models, related, reports
 from lendwise.schema import BATCHES, CIRCULATION
 from lendwise.sources.tables import Library, TableStore
 
@@ -292,6 +292,10 @@ def book_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.book_recommendations(lib.issued_status, lib.books, lib.members)
 
 
+def related_books(spark: SparkSession, data_dir: str) -> DataFrame:
+    return related.related_books(_lib(spark, data_dir).archive_loans)
+
+
 def loan_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     lib = _lib(spark, data_dir)
     return models.loan_demand_forecast(lib.issued_status, lib.employees)

@@ -168,12 +168,19 @@ LOAN_UPLOADS = TableSpec(
     required=("upload_seq", "batch_no"),
 )
 
+ARCHIVE_LOANS = TableSpec(
+    "archive_loans",
+    _struct(("archive_id", T.LongType()), ("member_id", S), ("isbn", S), ("borrowed_on", T.DateType())),
+    key="archive_id",
+    required=("archive_id", "borrowed_on"),
+)
+
 # The seven circulation tables, in load order (parents before children).
 CIRCULATION = (BRANCH, EMPLOYEES, BOOKS, MEMBERS, ISSUED_STATUS, RETURN_STATUS, FINES)
 # The raw batches that the change and checkout jobs consume.
 BATCHES = (CHECKOUT_REQUESTS, MEMBER_UPDATES, BOOK_ARRIVALS, LOAN_CANCELLATIONS)
 
-SPECS: dict[str, TableSpec] = {s.name: s for s in (*CIRCULATION, *BATCHES, LOAN_UPLOADS)}
+SPECS: dict[str, TableSpec] = {s.name: s for s in (*CIRCULATION, *BATCHES, LOAN_UPLOADS, ARCHIVE_LOANS)}
 
 # Declared references (child table, child column, parent table, parent column).
 # branch.manager_id is an undeclared link and is not listed.

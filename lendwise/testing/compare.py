@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 TABLES = (
     "branch", "employees", "books", "members", "issued_status", "return_status", "fines",
-    "checkout_requests", "member_updates", "book_arrivals", "loan_cancellations", "loan_uploads",
+    "checkout_requests", "member_updates", "book_arrivals", "loan_cancellations", "loan_uploads", "archive_loans",
 )
 
 

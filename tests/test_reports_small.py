@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 
 from lendwise.operators import reports
+from lendwise.operators.related import related_books
 from lendwise.schema import SPECS
 
 DAY = dt.date(2024, 7, 1)
@@ -58,3 +59,16 @@ def test_overdue_loans(tables):
     got = reports.overdue_loans(tables["issued_status"], tables["return_status"], tables["members"], tables["books"], as_of=DAY)
     late = ("C2", None, "title I2", dt.date(2024, 4, 22), "2024-05-22", 40)
     assert sorted(map(tuple, got.collect())) == [("C1", "Ann", "title I3", dt.date(2024, 5, 1), "2024-05-31", 31), late, late]
+
+
+def test_related_books_with_accounts_that_borrow_everything(spark):
+    everything = [(m, f"I{b}") for m in ("school", "ward") for b in range(30)]
+    loans = [("school", "X1"), ("school", "X2"), ("C1", "X1"), ("C1", "X2"), ("C1", "X2"), ("C2", "X1"),  # two in common, of three
+             ("school", "Y1"), ("C3", "Y1"), (None, "X1"), (None, "Y1"), ("C1", None)]  # one reader in common with the others
+    df = spark.createDataFrame(everything + loans, "member_id string, isbn string")
+    got = [tuple(r) for r in related_books(df, k=2).orderBy("isbn", "rank").collect()]
+    first = sorted(f"I{b}" for b in range(30))[:3]
+    want = [(i, n, r, 2, 1.0) for i in sorted({i for _, i in everything})
+            for n, r in enumerate([x for x in first if x != i][:2], 1)]
+    assert got == want + [("X1", 1, "X2", 2, 2 / 3), ("X2", 1, "X1", 2, 2 / 3)]
+    assert related_books(df.limit(0)).count() == 0
