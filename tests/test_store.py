@@ -8,7 +8,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from lendwise.operators.fines import apply_late_fines
-from lendwise.plans import jobs, streams
+from lendwise.plans import jobs, queries, streams
 from lendwise.schema import FINES, ISSUED_STATUS, RETURN_STATUS
 from lendwise.sources.tables import TableStore
 
@@ -77,3 +77,11 @@ def test_folder_tables_stream_like_single_files(spark, data_root, scratch):
     loans.repartition(3).write.parquet(os.path.join(folder, "issued_status.parquet"))
     counts = [_rows(streams.stream_daily_loan_counts(spark, os.path.join(scratch, d))) for d in ("file-tables", "folder-tables")]
     assert counts[0] == counts[1] != []
+
+
+def test_a_cluster_session_without_a_warehouse_stores_tables_in_its_checkpoint_folder(spark, sf_tiny, scratch, monkeypatch):
+    default, get = f"file:{os.getcwd()}/spark-warehouse", type(spark.conf).get
+    monkeypatch.setattr(type(spark.conf), "get", lambda self, key, *a: default if key == "spark.sql.warehouse.dir" else get(self, key, *a))
+    monkeypatch.setattr(spark.sparkContext, "master", "spark://made-up-host:7077")
+    assert queries.expensive_books(spark, sf_tiny).count() > 0
+    assert TableStore.for_data(spark, sf_tiny).root.startswith(os.path.join(scratch, "checkpoints"))
