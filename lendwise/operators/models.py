@@ -63,20 +63,26 @@ def _history(labelled: DataFrame, facts: DataFrame, key: str, prefix: str) -> Da
 
 
 def risk_features(facts: DataFrame, members: DataFrame, labelled: DataFrame) -> DataFrame:
-    out = facts.withColumn("month", _month_index("d"))
+    """`facts` with the features of each loan.  Joins carry whole numbers, which take
+    little room in a shuffle; rates are worked out after the last one."""
+    out = facts = facts.withColumn("month", _month_index("d"))
+    keys = (("issued_member_id", "mem"), ("issued_book_isbn", "book"), ("issued_emp_id", "emp"))
+    for key, prefix in keys:
+        hist = _history(labelled, facts, key, prefix)
+        if prefix == "mem":  # joined here, the registration needs no pass of its own over the loans
+            registered = members.groupBy(F.col("member_id").alias(key)).agg(F.first("reg_date").alias("reg_date"))
+            hist = hist.join(registered, key, "left")
+        out = out.join(hist, [key, "month"], "left")
     # The late rate of all loans returned in earlier months: one row per month.
-    everyone = _history(labelled.withColumn("_all", F.lit(1)), out.withColumn("_all", F.lit(1)), "_all", "all")
-    out = out.join(everyone.select("month", F.coalesce(F.try_divide("all_late", "all_n"), F.lit(0.0)).alias("_prior")), "month", "left")
+    everyone = _history(labelled.withColumn("_all", F.lit(1)), facts.withColumn("_all", F.lit(1)), "_all", "all")
+    out = out.join(F.broadcast(everyone.select("month", F.coalesce(F.try_divide("all_late", "all_n"), F.lit(0.0)).alias("_prior"))),
+                   "month", "left")
     prior = F.coalesce("_prior", F.lit(0.0))
-    for key, prefix in (("issued_member_id", "mem"), ("issued_book_isbn", "book"), ("issued_emp_id", "emp")):
-        hist = _history(labelled, out, key, prefix)
-        out = out.join(hist, [key, "month"], "left")
+    for _, prefix in keys:
         n, late = F.coalesce(F.col(f"{prefix}_n"), F.lit(0)), F.coalesce(F.col(f"{prefix}_late"), F.lit(0))
         # Smoothed late rate: the prior counts as five earlier returns.
         out = (out.withColumn(f"{prefix}_rate", (late + F.lit(5) * prior) / (n + F.lit(5.0)))
                .withColumn(f"{prefix}_log_n", F.log1p(n.cast("double"))))
-    m = members.select(F.col("member_id").alias("_mid"), "reg_date").dropDuplicates(["_mid"])
-    out = out.join(m, out["issued_member_id"] == m["_mid"], "left")
     return (out.withColumn("tenure_years",
                            F.coalesce(F.datediff("d", "reg_date") / F.lit(365.0), F.lit(0.0)))
             .withColumn("season", F.coalesce(F.month("d") - 1, F.lit(0)))
@@ -100,14 +106,14 @@ def overdue_risk(
     A loan is labelled when it has an issue date and a dated return; it is
     late when its first return came more than `late_after_days` after issue."""
     cut = as_date(train_before)
-    facts = loan_facts(issued, returns)
-    labelled = (facts.where(F.col("d").isNotNull() & F.col("r").isNotNull())
-                .withColumn("label_late", F.datediff("r", "d") > F.lit(late_after_days)))
-    feats = risk_features(facts, members, labelled)
-    feats = feats.join(labelled.select("issued_id", "label_late"), "issued_id", "left")
+    ensure_checkpoint_dir(issued.sparkSession)
+    # Loans and returns are matched once; every history reads the result.  The label
+    # is null without both dates.
+    facts = (loan_facts(issued, returns)
+             .withColumn("label_late", F.datediff("r", "d") > F.lit(late_after_days)).checkpoint())
+    feats = risk_features(facts, members, facts.where("label_late is not null"))
     # The features feed several fitting passes and the scoring; compute them
     # once and cut the lineage so a lost executor does not redo the joins.
-    ensure_checkpoint_dir(feats.sparkSession)
     feats = feats.select("issued_id", "d", "_has_return", "label_late", "season", "weekday", *FEATURES).checkpoint()
 
     encoder = OneHotEncoder(inputCols=["season", "weekday"], outputCols=["season_vec", "weekday_vec"],

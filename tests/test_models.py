@@ -5,7 +5,9 @@ import datetime as dt
 
 import duckdb
 
+from lendwise.operators.models import overdue_risk
 from lendwise.plans import queries as q
+from lendwise.sources.tables import Library
 
 
 def _auc(pairs):
@@ -100,3 +102,16 @@ def test_forecast_backtest_beats_flat_mean(spark, sf_small):
     err = sum(abs(forecast[(b, d)] - actual.get((b, d), 0)) for b in branches for d in days)
     err_flat = sum(abs(flat.get(b, 0) - actual.get((b, d), 0)) for b in branches for d in days)
     assert err < err_flat
+
+
+def test_overdue_risk_reads_the_loans_once(spark, sf_small):
+    lib, seen = Library(spark, sf_small), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    loans = lib.issued_status
+    assert overdue_risk(loans.mapInArrow(counted, loans.schema), lib.return_status, lib.members).count() > 0
+    assert seen.value == loans.count()
