@@ -13,8 +13,9 @@ def components(edges: DataFrame) -> DataFrame:
     (a, b); both long, never null.
 
     Each round hangs the larger neighbours of every node under its smallest
-    neighbour, then the smaller ones, until only stars are left.  A node with very
-    many neighbours is met by partial aggregation and a join that can be split.
+    neighbour, then the smaller ones, until only stars are left; edges that are stars
+    from the start need no round.  A node with very many neighbours is met by partial
+    aggregation and a join that can be split.
     """
     def hang(pairs: DataFrame) -> DataFrame:
         """(node, neighbour) -> every neighbour paired with the least of node and neighbours."""
@@ -30,12 +31,16 @@ def components(edges: DataFrame) -> DataFrame:
                 .union(small.select(F.col("node").alias("a"), F.col("least").alias("b")))
                 .filter("a != b").distinct())
 
-    def state(edges: DataFrame) -> tuple:
-        return tuple(edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b"))).first())
+    def only_stars(edges: DataFrame) -> bool:
+        """Whether no node hangs under two others, or under one while others hang under it."""
+        ends = F.array(F.struct(F.col("a").alias("node"), F.lit(1).alias("above"), F.lit(0).alias("below")),
+                       F.struct(F.col("b").alias("node"), F.lit(0).alias("above"), F.lit(1).alias("below")))
+        return not (edges.select(F.explode(ends).alias("end")).groupBy("end.node")
+                    .agg(F.sum("end.above").alias("above"), F.max("end.below").alias("below"))
+                    .filter("above > 0 and above + below > 1").count())
 
     edges = stored(edges.filter("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
-    before = None
-    while (now := state(edges)) != before:
-        before, edges = now, stored(star(edges))
+    while not only_stars(edges):
+        edges = stored(star(edges))
     return (edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
             .union(edges.select(F.col("b").alias("node"), F.col("b").alias("component"))).distinct())

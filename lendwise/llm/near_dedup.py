@@ -88,15 +88,15 @@ def least_matches(threshold: float, miss: float = MISS) -> list[tuple[int, int]]
 
 
 def links_in_block(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
-    """Pairs (i, j) that join all sets connected by links: those of which 100 times
-    the intersection is at least `percent` times the union."""
+    """Pairs (i, j) that join each set to the first one connected with it by links.  Two sets
+    are linked if 100 times their intersection is at least `percent` times their union."""
     n = len(sets)
     sizes = np.array([len(s) for s in sets])
     offsets = np.concatenate([[0], np.cumsum(sizes)])
     ids = np.unique(np.concatenate(sets), return_inverse=True)[1]
     marks = np.zeros(ids.max() + 1, dtype=bool)
     signed, steps = signatures(np.concatenate(sets), offsets[:-1].tolist() + [offsets[-1]]), least_matches(percent / 100)
-    cluster, links = np.arange(n), []
+    cluster = np.arange(n)
     for i in range(n - 1):
         others = i + 1 + np.flatnonzero(cluster[i + 1 :] != cluster[i])
         others = others[100 * np.minimum(sizes[others], sizes[i]) >= percent * np.maximum(sizes[others], sizes[i])]
@@ -114,10 +114,10 @@ def links_in_block(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]
             if cluster[j] != cluster[i]:
                 common = np.count_nonzero(marks[ids[offsets[j] : offsets[j + 1]]])
                 if 100 * common >= percent * (sizes[i] + sizes[j] - common):
-                    links.append((i, int(j)))
                     cluster[cluster == cluster[j]] = cluster[i]
         marks[own] = False
-    return links
+    _, first, cluster = np.unique(cluster, return_index=True, return_inverse=True)
+    return [(int(first[cluster[j]]), j) for j in range(n) if first[cluster[j]] != j]
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
