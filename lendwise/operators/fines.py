@@ -18,6 +18,8 @@ from lendwise.functions.sequence import dense_ids
 from lendwise.schema import FINE_AMOUNT, FINES
 
 MAX_FINE = Decimal("9999.99")
+SENT_IDS = 200_000
+"""Up to so many fined ids are sent to every task; more are shuffled with the loans."""
 
 
 def _next_fine_id(fines: DataFrame) -> int:
@@ -116,8 +118,9 @@ def audit_fines(issued: DataFrame, returns: DataFrame, fines: DataFrame, loan_da
     """fine_id, issued_id and problem for every rule of late-fine assessment that a fine breaks.
 
     Loans and returns are first cut down to those of fined ids, then reduced to one
-    row per id, so repeated rows change nothing."""
-    fined = fines.select("issued_id").distinct()
+    row per id, so repeated rows change nothing.  Only the fined ids are held in memory;
+    the many loans and returns pass by them unsorted."""
+    fined = fines.select("issued_id").distinct().hint("broadcast" if fines.count() <= SENT_IDS else "shuffle_hash")
     loans = (issued.join(fined, "issued_id", "left_semi").groupBy("issued_id")
              .agg(F.min("issued_date").alias("_d"), F.lit(True).alias("_known")))
     back = returns.join(fined, "issued_id", "left_semi").groupBy("issued_id").agg(F.min("return_date").alias("_back"))
