@@ -13,7 +13,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lendwise.functions.columns import as_date, month_text, open_loans, with_loan_branch
+from lendwise.functions.columns import as_date, month_text, open_loans, parts_for, with_loan_branch
 from lendwise.functions.sequence import number_in_order
 from lendwise.operators.reports import _priced, loans_per_isbn
 from lendwise.schema import AMOUNT_SUM
@@ -113,9 +113,12 @@ def author_popularity(books: DataFrame, issued: DataFrame) -> DataFrame:
     """Loans and distinct borrowers per author.
 
     Counted in two steps, per (author, member) and then per author, so an
-    author with very many borrowers is still spread over many tasks."""
-    counts = loans_per_isbn(issued, "issued_member_id")
-    pairs = _priced(counts, books, "author")
+    author with very many borrowers is still spread over many tasks.  Loans
+    are dealt out by their number, so no task holds more of them in a larger library."""
+    parts = parts_for(issued)
+    loans = issued.select("issued_id", "issued_book_isbn", "issued_member_id").repartition(parts, "issued_book_isbn", "issued_member_id")
+    counts = loans_per_isbn(loans, "issued_member_id")
+    pairs = _priced(counts, books, "author").repartition(parts, "author", "issued_member_id")
     per_member = (pairs.groupBy("author", "issued_member_id")
                   .agg(F.sum("_loans").alias("_loans")))
     return (per_member.groupBy("author")

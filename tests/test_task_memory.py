@@ -2,8 +2,9 @@
 
 import pytest
 
-from lendwise.operators import fines
-from lendwise.schema import FINES, ISSUED_STATUS, RETURN_STATUS
+from lendwise.functions import columns
+from lendwise.operators import analytics, fines
+from lendwise.schema import BOOKS, FINES, ISSUED_STATUS, RETURN_STATUS
 from lendwise.sources.tables import load_rows
 
 
@@ -12,6 +13,16 @@ def _plan(df, capsys):
     return capsys.readouterr().out
 
 
+def test_loans_of_authors_are_dealt_out_by_their_number(spark, monkeypatch, capsys):
+    monkeypatch.setattr(columns, "ROWS_PER_PART", 10)
+    loans = [(f"IS{k}", f"B{k % 3}", f"C{k % 5}" if k % 4 else None) for k in range(60)] + [("IS90", None, "C1")]
+    books = [("B0", "Ann"), ("B1", "Ann"), ("B2", None)]
+    found = analytics.author_popularity(load_rows(spark, books, ["isbn", "author"], BOOKS),
+                                        load_rows(spark, loans, ["issued_id", "issued_book_isbn", "issued_member_id"], ISSUED_STATUS))
+    assert _plan(found, capsys).count("REPARTITION_BY_NUM") == 2
+    assert {tuple(r) for r in found.collect()} == {("Ann", 40, 5), (None, 20, 5)}
+
+
 @pytest.mark.parametrize(("sent", "join"), [(10, "BroadcastHashJoin"), (0, "ShuffledHashJoin")])
 def test_fines_are_audited_without_sorting_all_loans(spark, monkeypatch, capsys, sent, join):
     monkeypatch.setattr(fines, "SENT_IDS", sent)
