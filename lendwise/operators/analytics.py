@@ -220,7 +220,8 @@ def status_vs_open_loans(books: DataFrame, issued: DataFrame, returns: DataFrame
 
 def duplicate_returns(returns: DataFrame) -> DataFrame:
     """Loans with two or more distinct return ids."""
-    return (returns.groupBy("issued_id")
+    return (returns.select("issued_id", "return_id", "return_date").repartition(parts_for(returns), "issued_id")
+            .groupBy("issued_id")
             .agg(F.count_distinct("return_id").alias("return_ids"),
                  F.min("return_date").alias("first_return"),
                  F.max("return_date").alias("last_return"))

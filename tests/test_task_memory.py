@@ -13,6 +13,14 @@ def _plan(df, capsys):
     return capsys.readouterr().out
 
 
+def test_returns_are_dealt_out_by_their_number(spark, monkeypatch):
+    monkeypatch.setattr(columns, "ROWS_PER_PART", 10)
+    rows = [(f"RS{k}", f"IS{k // 2}", f"2024-03-{k % 28 + 1:02d}") for k in range(60)] + [("RS90", "IS90", None)] * 2
+    found = analytics.duplicate_returns(load_rows(spark, rows, ["return_id", "issued_id", "return_date"], RETURN_STATUS))
+    assert found.rdd.getNumPartitions() == 7
+    assert {(r.issued_id, r.return_ids) for r in found.collect()} == {(f"IS{k}", 2) for k in range(30)}
+
+
 def test_loans_of_authors_are_dealt_out_by_their_number(spark, monkeypatch, capsys):
     monkeypatch.setattr(columns, "ROWS_PER_PART", 10)
     loans = [(f"IS{k}", f"B{k % 3}", f"C{k % 5}" if k % 4 else None) for k in range(60)] + [("IS90", None, "C1")]
