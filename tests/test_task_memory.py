@@ -3,7 +3,7 @@
 import pytest
 
 from lendwise.functions import columns
-from lendwise.operators import analytics, fines
+from lendwise.operators import analytics, fines, related
 from lendwise.schema import BOOKS, FINES, ISSUED_STATUS, RETURN_STATUS
 from lendwise.sources.tables import load_rows
 
@@ -43,3 +43,14 @@ def test_fines_are_audited_without_sorting_all_loans(spark, monkeypatch, capsys,
     semi = [line for line in _plan(found, capsys).splitlines() if "LeftSemi" in line]
     assert len(semi) == 2 and all(join in line for line in semi)
     assert {tuple(r) for r in found.collect()} == {(2, "IS2", "already_returned"), (3, "IS9", "unknown_loan"), (4, "IS1", "second_fine")}
+
+
+def test_pairs_of_books_are_found_in_places_of_bounded_size(spark, monkeypatch, capsys):
+    monkeypatch.setattr(related, "BOOKS_PER_PLACE", 7)
+    monkeypatch.setattr(related, "ROWS_PER_PART", 100)
+    loans = [(reader, f"I{book:02d}") for reader in ("school", "ward", "club") for book in range(30)] + [("C1", "X1"), ("school", "X1")]
+    found = related.related_books(spark.createDataFrame(loans, "member_id string, isbn string"), k=40)
+    assert _plan(found, capsys).count("REPARTITION_BY_NUM") == 2
+    assert {(r.isbn, r.related_isbn, r.common_readers) for r in found.collect()} == {
+        (f"I{a:02d}", f"I{b:02d}", 3) for a in range(30) for b in range(30) if a != b}
+    assert found.count() == 30 * 29
