@@ -147,28 +147,25 @@ def book_recommendations(
        each member a taste vector; k-means groups members by those vectors.
     2. Within each group, books are ranked by how many of its members
        borrowed them (then by loans, then ISBN).
-    3. A member who has read r books needs at most the group's first k + r
-       books to find k unread ones, so exactly those rank slots are generated
-       per member and equi-joined to the ranking.  Nothing scores every
-       member against every book; the work is linear in the loans.
+    3. In the ranking of its group, a member has read the books in some slots.
+       The first `k` slots between and after these are the suggestions.  Nothing
+       scores every member against every book; the work is linear in the loans.
 
     Members and books are numbered with the balanced numbering, not a
-    driver-side index.  Members who never borrowed get no suggestions."""
+    driver-side index, and loans carry only these numbers through the shuffles.
+    Members who never borrowed get no suggestions."""
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.functions import array_to_vector
 
-    known_members = members.select("member_id").distinct()
-    borrowed = (issued.where(F.col("issued_member_id").isNotNull() & F.col("issued_book_isbn").isNotNull())
-                .groupBy(F.col("issued_member_id").alias("member_id"), F.col("issued_book_isbn").alias("isbn"))
-                .agg(F.count(F.lit(1)).alias("times"))
-                .join(known_members, "member_id", "left_semi")
-                .join(books.select("isbn").distinct(), "isbn", "left_semi"))
-    member_ids = number_in_order(borrowed.select("member_id").distinct(), ["member_id"], number_col="user")
-    book_ids = number_in_order(borrowed.select("isbn").distinct(), ["isbn"], number_col="item")
-    ratings = (borrowed.join(member_ids, "member_id").join(book_ids, "isbn")
-               .select("user", "item", "times"))
-    ensure_checkpoint_dir(ratings.sparkSession)
-    ratings = ratings.checkpoint()
+    known_members = number_in_order(members.select("member_id").distinct(), ["member_id"], number_col="member")
+    known_books = number_in_order(books.groupBy("isbn").agg(F.min("book_title").alias("book_title")), ["isbn"], number_col="item")
+    borrowed = (issued.select(F.col("issued_member_id").alias("member_id"), F.col("issued_book_isbn").alias("isbn"))
+                .join(known_members, "member_id").select("member", "isbn")
+                .join(known_books.select("isbn", "item"), "isbn")
+                .groupBy("member", "item").agg(F.count(F.lit(1)).alias("times")).checkpoint())
+    # The factorisation starts from vectors drawn by number, so those who borrowed are numbered without gaps.
+    borrowers = number_in_order(borrowed.select("member").distinct(), ["member"], number_col="user")
+    ratings = borrowed.join(borrowers, "member").select("user", "item", "times").checkpoint()
 
     als = ALS(userCol="user", itemCol="item", ratingCol="times", implicitPrefs=True, rank=rank,
               maxIter=10, regParam=0.05, alpha=10.0, seed=seed)
@@ -179,26 +176,25 @@ def book_recommendations(
 
     in_group = ratings.join(groups, "user")
     ranking = (in_group.groupBy("group", "item")
-               .agg(F.count(F.lit(1)).alias("borrowers"), F.sum("times").alias("loans"))
-               .withColumns({"_borrowers": -F.col("borrowers"), "_loans": -F.col("loans")}))
-    ranking = number_in_order(ranking, ["_borrowers", "_loans", "item"], ["group"], number_col="slot").drop("_borrowers", "_loans")
-    read_counts = ratings.groupBy("user").agg(F.count(F.lit(1)).alias("read"))
-    slots = (groups.join(read_counts, "user")
-             .select("user", "group", F.explode(F.sequence(F.lit(1), F.col("read") + F.lit(k))).alias("slot")))
-    unread = (slots.join(ranking, ["group", "slot"])
-              .join(ratings.select("user", "item"), ["user", "item"], "left_anti"))
-    # The k best slots per member, in two steps so that a member with a very
-    # long history is spread over several tasks.
-    bucket = F.pmod(F.col("slot"), F.lit(64))
-    first = (unread.withColumn("_b", bucket)
-             .withColumn("_r", F.row_number().over(Window.partitionBy("user", "_b").orderBy("slot")))
-             .where(F.col("_r") <= k))
-    top = (first.withColumn("rank", F.row_number().over(Window.partitionBy("user").orderBy("slot")))
-           .where(F.col("rank") <= k))
-    titles = books.groupBy("isbn").agg(F.min("book_title").alias("book_title"))
-    return (top.join(member_ids, "user").join(book_ids, "item").join(titles, "isbn", "left")
+               .agg((-F.count(F.lit(1))).alias("_borrowers"), (-F.sum("times")).alias("_loans")))
+    ranking = number_in_order(ranking, ["_borrowers", "_loans", "item"], ["group"], number_col="slot")
+
+    # Each member's read slots, after a slot 0 that holds no book.  With n books read up to
+    # a slot, the suggestion in a later slot s, before the next one read, has rank s - n.
+    read = (in_group.join(ranking.select("group", "item", "slot"), ["group", "item"]).select("user", "group", "slot")
+            .unionByName(groups.select("user", "group", F.lit(0).alias("slot"))))
+    by_slot = Window.partitionBy("user").orderBy("slot")
+    unread = (read.withColumns({"n": F.row_number().over(by_slot) - 1, "next": F.lead("slot").over(by_slot)})
+              .withColumn("last", F.least(F.col("next") - 1, F.col("n") + k))
+              .where(F.col("last") > F.col("slot"))
+              .select("user", "group", "n", F.explode(F.sequence(F.col("slot") + 1, "last")).alias("slot")))
+    member_ids = borrowers.join(known_members, "member").select("user", "member_id")
+    return (unread.join(member_ids, "user")
+            .select("member_id", "group", "slot", (F.col("slot") - F.col("n")).alias("rank"))
+            .join(ranking.select("group", "slot", "item", "_borrowers"), ["group", "slot"])
+            .join(known_books, "item")
             .select("member_id", F.col("rank").cast("int"), "isbn", "book_title",
-                    F.col("borrowers").cast("double").alias("score")))
+                    (-F.col("_borrowers")).cast("double").alias("score")))
 
 
 def _null_safe(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:

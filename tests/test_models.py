@@ -5,7 +5,7 @@ import datetime as dt
 
 import duckdb
 
-from lendwise.operators.models import overdue_risk
+from lendwise.operators.models import book_recommendations, overdue_risk
 from lendwise.plans import queries as q
 from lendwise.sources.tables import Library
 
@@ -115,3 +115,25 @@ def test_overdue_risk_reads_the_loans_once(spark, sf_small):
     loans = lib.issued_status
     assert overdue_risk(loans.mapInArrow(counted, loans.schema), lib.return_status, lib.members).count() > 0
     assert seen.value == loans.count()
+
+
+def test_recommendations_read_the_loans_once_and_fill_every_rank(spark, sf_small):
+    lib, seen = Library(spark, sf_small), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    loans = lib.issued_status
+    found = {}
+    for r in book_recommendations(loans.mapInArrow(counted, loans.schema), lib.books, lib.members, k=4).collect():
+        found.setdefault(r["member_id"], {})[r["rank"]] = (r["isbn"], r["score"])
+    assert seen.value == loans.count()
+    read = {tuple(r) for r in loans.select("issued_member_id", "issued_book_isbn").distinct().collect()}
+    assert found
+    for member, books in found.items():
+        ranks = sorted(books)
+        assert ranks == list(range(1, len(ranks) + 1)) and len(ranks) <= 4
+        assert not any((member, isbn) in read for isbn, _ in books.values())
+        assert all(books[a][1] >= books[a + 1][1] for a in ranks[:-1])
